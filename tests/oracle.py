@@ -35,6 +35,8 @@ def _norm(value):
         return value.to_pydatetime().replace(tzinfo=None)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, dt.date):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, np.ndarray | list | tuple):
         return tuple(_norm(v) for v in value)
     if value is pd.NaT:

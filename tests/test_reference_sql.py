@@ -1,39 +1,33 @@
-"""Every query with reference SQL matches DuckDB on sf0.01 and on the odd tables."""
+"""Every query with reference SQL matches DuckDB on sf0.01 and on the odd tables.
+
+The query function is the one of the same name in the ``tidings.plans`` modules.
+"""
 
 from __future__ import annotations
 
+import importlib
+
 import pytest
 
 from tests.oracle import assert_same
-from tidings.plans import basics, popularity
 from tidings.plans import sql as reference_sql
 
-QUERIES = {
-    "latest_article_versions": basics.latest_article_versions,
-    "recent_articles": basics.recent_articles,
-    "article_engagement": basics.article_engagement,
-    "explode_clicks": basics.explode_clicks,
-    "explode_history": basics.explode_history,
-    "interaction_matrix": basics.interaction_matrix,
-    "evaluation_cohort": basics.evaluation_cohort,
-    "warm_cold_split": basics.warm_cold_split,
-    "recent_clicks": basics.recent_clicks,
-    "content_corpus": basics.content_corpus,
-    "article_titles": basics.article_titles,
-    "popular_pool": popularity.popular_pool,
-    "popularity_scores": popularity.popularity_scores,
-    "recommend_popular": popularity.recommend_popular,
-    "recommend_popular_job": popularity.recommend_popular_job,
-    "recommendation_hits": popularity.recommendation_hits,
-    "user_ndcg": popularity.user_ndcg,
-    "precision_at_n": popularity.precision_at_n,
-    "mean_ndcg": popularity.mean_ndcg,
-    "evaluate_popular": popularity.evaluate_popular,
-}
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
+PLAN_MODULES = ["basics", "popularity", "profiles", "neighbors", "content", "hybrid"]
+
+
+def find_query(name: str):
+    for module_name in PLAN_MODULES:
+        try:
+            module = importlib.import_module(f"tidings.plans.{module_name}")
+        except ModuleNotFoundError:
+            continue
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_sql.names())
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
-    assert_same(QUERIES[name](spark, data_dir), data_dir, reference_sql.load(name))
+    assert_same(find_query(name)(spark, data_dir), data_dir, reference_sql.load(name))
