@@ -112,12 +112,21 @@ def _user_rows(reads: DataFrame, sparse_profiles: DataFrame) -> DataFrame:
 
 
 def tfidf_ranking(
-    inputs: Inputs, targets: DataFrame, n: int = 10, as_of=AS_OF, days: float = 15, n_features: int = 1000
+    inputs: Inputs,
+    targets: DataFrame,
+    n: int = 10,
+    as_of=AS_OF,
+    days: float = 15,
+    n_features: int = 1000,
+    scored_users: DataFrame | None = None,
 ) -> DataFrame:
-    """Long TF-IDF lists ``(user_id, rank, article_id, score)`` for the targets."""
+    """Long TF-IDF lists ``(user_id, rank, article_id, score)``.
+
+    The corpus is built for all ``targets``; lists are made for ``scored_users``
+    (default: the targets)."""
     model, ids = corpus_text_model(inputs, targets, as_of, days, n_features)
     vectors = tfidf_of(model)
-    reads = ct.corpus_reads(inputs.history_train, targets, ids)
+    reads = ct.corpus_reads(inputs.history_train, targets if scored_users is None else scored_users, ids)
     profiles = tx.sparse_rows(ct.profile_weights(reads, vectors), model.vocab, "user_id")
     items = _item_rows(ids, tx.sparse_rows(vectors, model.vocab, "article_id")).checkpoint()
     users = _user_rows(reads, profiles).checkpoint()
@@ -192,11 +201,13 @@ def lda_ranking(
     n_iterations: int = 10,
     seed: int = 1,
     model_dir: str | None = None,
+    scored_users: DataFrame | None = None,
 ) -> DataFrame:
-    """Long topic-model lists ``(user_id, rank, article_id, score)`` for the targets."""
+    """Long topic-model lists ``(user_id, rank, article_id, score)``; the corpus is
+    built for all ``targets``, lists are made for ``scored_users`` (default: the targets)."""
     model, ids = corpus_text_model(inputs, targets, as_of, days, n_features)
     mixtures = _fit_topics(model, n_topics, n_iterations, seed, model_dir).checkpoint()
-    reads = ct.corpus_reads(inputs.history_train, targets, ids)
+    reads = ct.corpus_reads(inputs.history_train, targets if scored_users is None else scored_users, ids)
     profiles = ct.profile_mixtures(reads, mixtures)
     users = (
         dense_rows(profiles, "user_id", "topics").join(ct.seen_lists(reads), "user_id", "left").checkpoint()
