@@ -24,8 +24,10 @@ from tidings.plans.common import AS_OF, Inputs, output_path, write_table
 from tidings.session import work_path
 
 TEXT_COLUMNS = ["title", "subtitle", "body", "category_str", "published_time"]
-EMPTY_INDICES = F.array().cast("array<int>")
-EMPTY_VALUES = F.array().cast("array<double>")
+
+
+def _empty(element: str) -> F.Column:
+    return F.array().cast(f"array<{element}>")
 
 
 @dataclass
@@ -92,8 +94,8 @@ def user_profiles(spark: SparkSession, data_dir: str, n_features: int = 1000) ->
 def _item_rows(corpus_ids: DataFrame, sparse: DataFrame) -> DataFrame:
     return corpus_ids.join(sparse, "article_id", "left").select(
         "article_id",
-        F.coalesce("indices", EMPTY_INDICES).alias("indices"),
-        F.coalesce("values", EMPTY_VALUES).alias("values"),
+        F.coalesce("indices", _empty("int")).alias("indices"),
+        F.coalesce("values", _empty("double")).alias("values"),
     )
 
 
@@ -104,8 +106,8 @@ def _user_rows(reads: DataFrame, sparse_profiles: DataFrame) -> DataFrame:
         .join(ct.seen_lists(reads), "user_id", "left")
         .select(
             "user_id",
-            F.coalesce("indices", EMPTY_INDICES).alias("indices"),
-            F.coalesce("values", EMPTY_VALUES).alias("values"),
+            F.coalesce("indices", _empty("int")).alias("indices"),
+            F.coalesce("values", _empty("double")).alias("values"),
             "seen",
         )
     )
