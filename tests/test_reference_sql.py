@@ -12,10 +12,12 @@ import pytest
 from tests.oracle import assert_same
 from tidings.plans import sql as reference_sql
 
-PLAN_MODULES = ["basics", "popularity", "profiles", "neighbors", "content", "hybrid"]
+PLAN_MODULES = ["basics", "popularity", "profiles", "neighbors", "content", "hybrid", "factorization", "load"]
 
 
 def find_query(name: str):
+    if name.startswith("stream_"):
+        return getattr(importlib.import_module("tidings.streaming.jobs"), name)
     for module_name in PLAN_MODULES:
         try:
             module = importlib.import_module(f"tidings.plans.{module_name}")
