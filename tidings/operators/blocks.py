@@ -14,15 +14,21 @@ the data.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidings.operators.ranking import top_n_per_user
 
+# The Arrow batch functions below run in executor Python workers, which need
+# not have this package installed: ship them by value with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SCORE_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -129,12 +135,12 @@ def blocked_top_n(
     cols = ["user_id", "indices", "values"] + (["seen"] if "seen" in users.columns else [])
     left = users.select(*cols).select(
         "*",
-        F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).alias("ub"),
+        F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int").alias("ub"),
         F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("ib"),
     )
     right = items.select("article_id", "indices", "values").select(
         "*",
-        F.pmod(F.xxhash64("article_id"), F.lit(item_blocks)).alias("ib"),
+        F.pmod(F.xxhash64("article_id"), F.lit(item_blocks)).cast("int").alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("ub"),
     )
     winners = (

@@ -17,10 +17,12 @@ observed pairs only (every rating is 1; no biases, no negatives). Two solvers:
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,11 @@ from pyspark.sql.utils import AnalysisException
 
 from tidings.functions import sigmoid
 from tidings.operators.blocks import blocked_top_n, dense_rows
+from tidings.session import checkpoint_root
+
+# The Arrow batch functions below run in executor Python workers, which need
+# not have this package installed: ship them by value with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FACTOR_SCHEMA = T.StructType(
     [
@@ -144,6 +151,7 @@ def sgd_factors(
     last pass found there.
     """
     spark = pairs.sparkSession
+    checkpoint_root(spark)
     pairs = pairs.select("user_id", "article_id").checkpoint()
     if blocks is None:
         blocks = default_blocks(pairs.count(), spark.sparkContext.defaultParallelism)

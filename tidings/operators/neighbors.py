@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions import rounded
 from tidings.operators.ranking import top_n_per_user
+from tidings.session import materialize
 
 # Hot articles are kept as bits of one signed 64-bit mask, never the sign bit.
 MAX_HOT_BITS = 62
@@ -163,8 +164,9 @@ def user_similarity(
     """Every ordered pair ``(user_id, neighbor_id)`` with similarity ``> threshold``."""
     if threshold < 0:
         raise ValueError("threshold must be non-negative")
-    hot = hot_articles(interactions, hot_readers, max_hot)
-    masks = user_masks(interactions, hot)
+    interactions = materialize(interactions.select("user_id", "article_id"))
+    hot = materialize(hot_articles(interactions, hot_readers, max_hot))
+    masks = materialize(user_masks(interactions, hot))
     cold = cold_pairs(interactions, hot, masks, threshold)
     pure_hot = hot_only_pairs(masks, threshold).join(cold.select("u", "v"), ["u", "v"], "left_anti")
     return (
@@ -185,8 +187,9 @@ def user_neighborhoods(
     descending, lower id first), as ``(user_id, rank, neighbor_id, similarity)``."""
     if threshold < 0:
         raise ValueError("threshold must be non-negative")
-    hot = hot_articles(interactions, hot_readers, max_hot)
-    masks = user_masks(interactions, hot)
+    interactions = materialize(interactions.select("user_id", "article_id"))
+    hot = materialize(hot_articles(interactions, hot_readers, max_hot))
+    masks = materialize(user_masks(interactions, hot))
     candidates = cold_pairs(interactions, hot, masks, threshold).unionByName(hot_only_candidates(masks, k))
     best = (
         candidates.groupBy("u", "v")
@@ -254,6 +257,7 @@ def recommend_knn(
 
     Neighbours come from all users; only the targets' neighbourhoods are scored.
     """
+    interactions = materialize(interactions.select("user_id", "article_id"))
     hoods = user_neighborhoods(interactions, threshold, k, hot_readers, max_hot).join(
         users.select("user_id"), "user_id", "left_semi"
     )

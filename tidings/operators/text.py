@@ -21,29 +21,51 @@ def article_text(catalog: DataFrame) -> DataFrame:
     return catalog.select("article_id", normalised_text().alias("text"))
 
 
-def stop_word_array(stop_words: DataFrame) -> F.Column:
-    """The stop list as one array value (a scalar subquery, computed once)."""
-    size = stop_words.count()
+def checked_stop_words(stop_words: DataFrame) -> DataFrame:
+    """Distinct stop words, refused beyond ``MAX_STOP_WORDS`` so broadcasting them is safe."""
+    words = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
+    size = words.count()
     if size > MAX_STOP_WORDS:
         raise ValueError(f"stop list has {size} words; at most {MAX_STOP_WORDS} are supported")
-    return stop_words.agg(F.collect_set("word").alias("w")).scalar()
+    return words
+
+
+def token_rows(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(article_id, pos, term)``: one row per token, stop words removed.
+
+    Removal is a broadcast hash anti-join, so each token costs one lookup
+    whatever the size of the stop list."""
+    words = F.broadcast(checked_stop_words(stop_words).withColumnRenamed("word", "term"))
+    return (
+        texts.select("article_id", F.posexplode(tokens_of(F.col("text"))).alias("pos", "term"))
+        .join(words, "term", "left_anti")
+        .select("article_id", "pos", "term")
+    )
+
+
+def token_lists(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(article_id, tokens)`` in text order; articles without tokens get ``[]``."""
+    lists = rows.groupBy("article_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "term"))), lambda e: e["term"]).alias("tokens")
+    )
+    return (
+        texts.select("article_id")
+        .join(lists, "article_id", "left")
+        .select("article_id", F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
+    )
 
 
 def article_tokens(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(article_id, tokens)``: word runs in order, stop words removed, repeats kept."""
-    staged = texts.select("article_id", tokens_of(F.col("text")).alias("_all"), stop_word_array(stop_words).alias("_stops"))
-    return staged.select(
-        "article_id",
-        F.filter("_all", lambda t: ~F.array_contains(F.col("_stops"), t)).alias("tokens"),
-    )
+    return token_lists(texts, token_rows(texts, stop_words))
 
 
-def vocabulary(tokens: DataFrame, n_features: int = 1000) -> DataFrame:
-    """The ``n_features`` most frequent terms (ties: term ascending), with a 0-based
-    ``index``. Counting is a partial aggregate; the cut is a bounded top-k."""
+def vocabulary(rows: DataFrame, n_features: int = 1000) -> DataFrame:
+    """The ``n_features`` most frequent terms of the token rows (ties: term
+    ascending), with a 0-based ``index``. Counting is a partial aggregate; the
+    cut is a bounded top-k."""
     totals = (
-        tokens.select(F.explode("tokens").alias("term"))
-        .groupBy("term")
+        rows.groupBy("term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
     order = [F.col("occurrences").desc(), F.col("term").asc()]
@@ -51,11 +73,10 @@ def vocabulary(tokens: DataFrame, n_features: int = 1000) -> DataFrame:
     return top.select("term", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("index"))
 
 
-def term_counts(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+def term_counts(rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """``(article_id, term, count)`` for vocabulary terms occurring in each article."""
     return (
-        tokens.select("article_id", F.explode("tokens").alias("term"))
-        .join(F.broadcast(vocab.select("term")), "term", "left_semi")
+        rows.join(F.broadcast(vocab.select("term")), "term", "left_semi")
         .groupBy("article_id", "term")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidings.operators.catalog import latest_versions
 from tidings.operators.interactions import distinct_users, evaluation_cohort
-from tidings.session import work_path
+from tidings.session import checkpoint_root, work_path
 from tidings.sources import tables
 
 # The moment the training period ends and the validation reads begin.
@@ -21,6 +21,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        checkpoint_root(spark)
 
     @property
     def articles(self) -> DataFrame:

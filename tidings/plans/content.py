@@ -21,7 +21,7 @@ from tidings.operators.blocks import blocked_top_n, dense_rows
 from tidings.operators.ranking import recommendation_lists
 from tidings.plans.basics import content_corpus_ids
 from tidings.plans.common import AS_OF, Inputs, output_path, write_table
-from tidings.session import work_path
+from tidings.session import materialize, work_path
 
 TEXT_COLUMNS = ["title", "subtitle", "body", "category_str", "published_time"]
 
@@ -39,10 +39,13 @@ class TextModel:
 
 
 def text_model(corpus_articles: DataFrame, stop_words: DataFrame, n_features: int) -> TextModel:
-    tokens = tx.article_tokens(tx.article_text(corpus_articles), stop_words)
-    vocab = tx.vocabulary(tokens, n_features).checkpoint()
-    counts = tx.term_counts(tokens, vocab)
-    return TextModel(corpus_articles.select("article_id"), tokens, vocab, counts)
+    """Tokens, vocabulary and term counts of a corpus; the token rows are
+    materialised once, as every later step reads them."""
+    texts = tx.article_text(corpus_articles)
+    rows = materialize(tx.token_rows(texts, stop_words))
+    vocab = materialize(tx.vocabulary(rows, n_features))
+    counts = materialize(tx.term_counts(rows, vocab))
+    return TextModel(corpus_articles.select("article_id"), tx.token_lists(texts, rows), vocab, counts)
 
 
 def catalogue_text_model(inputs: Inputs, n_features: int) -> TextModel:

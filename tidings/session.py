@@ -63,6 +63,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage, so that a
+    result used several times is computed once and survives a lost executor."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder for a job's written tables under the shared checkpoint root.
 
