@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions import rounded
+from tidings.operators.joins import broadcast_if_small
 from tidings.operators.ranking import top_n_per_user
 from tidings.session import materialize
 
@@ -63,8 +64,8 @@ def _similarity(c: F.Column, n_u: F.Column, n_v: F.Column) -> F.Column:
 
 
 def cold_pairs(interactions: DataFrame, hot: DataFrame, masks: DataFrame, threshold: float) -> DataFrame:
-    """Exact similarity of every ordered pair sharing at least one cold article
-    (before the threshold), with the length filter applied while pairing."""
+    """Exact similarity above ``threshold`` of every ordered pair sharing at least
+    one cold article, with the length filter applied while pairing."""
     cold = interactions.select("user_id", "article_id").join(F.broadcast(hot), "article_id", "left_anti")
     sized = cold.join(masks, "user_id")
     left = sized.select(F.col("article_id"), F.col("user_id").alias("u"), F.col("n").alias("n_u"))
@@ -75,8 +76,9 @@ def cold_pairs(interactions: DataFrame, hot: DataFrame, masks: DataFrame, thresh
         & (F.least("n_u", "n_v").cast("double") > F.lit(bound) * F.greatest("n_u", "n_v").cast("double"))
     )
     counts = paired.groupBy("u", "v").agg(F.count(F.lit(1)).alias("c_cold"))
-    mu = masks.select(F.col("user_id").alias("u"), F.col("n").alias("n_u"), F.col("mask").alias("m_u"))
-    mv = masks.select(F.col("user_id").alias("v"), F.col("n").alias("n_v"), F.col("mask").alias("m_v"))
+    lookup = broadcast_if_small(masks)
+    mu = lookup.select(F.col("user_id").alias("u"), F.col("n").alias("n_u"), F.col("mask").alias("m_u"))
+    mv = lookup.select(F.col("user_id").alias("v"), F.col("n").alias("n_v"), F.col("mask").alias("m_v"))
     exact = counts.join(mu, "u").join(mv, "v").select(
         "u",
         "v",
@@ -84,8 +86,9 @@ def cold_pairs(interactions: DataFrame, hot: DataFrame, masks: DataFrame, thresh
             "similarity"
         ),
     )
-    mirrored = exact.select(F.col("v").alias("u"), F.col("u").alias("v"), "similarity")
-    return exact.unionByName(mirrored)
+    passing = materialize(exact.where(F.col("similarity") > F.lit(float(threshold))))
+    mirrored = passing.select(F.col("v").alias("u"), F.col("u").alias("v"), "similarity")
+    return passing.unionByName(mirrored)
 
 
 def _mask_bits(masks: DataFrame) -> DataFrame:
@@ -120,8 +123,22 @@ def hot_only_candidates(masks: DataFrame, k: int) -> DataFrame:
         .where(F.col("_r") <= keep)
         .select(F.col("mask").alias("m_s"), F.col("user_id").alias("v"), F.col("n").alias("n_v"))
     )
+    # A mask can place a member in a reader's best k + 1 only if its lightest
+    # member's value ranks within the best k + 1 masks (ties kept): every better
+    # mask holds at least one member at least as good.
+    lightest_n = hot_users.groupBy(F.col("mask").alias("m_s")).agg(F.min("n").alias("_n_min"))
+    bound = (F.col("ov") * F.col("ov")).cast("double") / F.col("_n_min").cast("double")
+    by_bound = Window.partitionBy("m_u").orderBy(F.col("_bound").desc())
+    useful = (
+        _overlapping_masks(masks)
+        .join(lightest_n, "m_s")
+        .withColumn("_bound", bound)
+        .withColumn("_rank", F.rank().over(by_bound))
+        .where(F.col("_rank") <= keep)
+        .select("m_u", "m_s", "ov")
+    )
     value = (F.col("ov") * F.col("ov")).cast("double") / F.col("n_v").cast("double")
-    scored = _overlapping_masks(masks).join(lightest, "m_s").withColumn("_value", value)
+    scored = useful.join(lightest, "m_s").withColumn("_value", value)
     best = Window.partitionBy("m_u").orderBy(F.col("_value").desc(), F.col("v").asc())
     per_mask = scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= keep)
     users = hot_users.select(F.col("user_id").alias("u"), F.col("n").alias("n_u"), F.col("mask").alias("m_u"))
@@ -168,10 +185,11 @@ def user_similarity(
     hot = materialize(hot_articles(interactions, hot_readers, max_hot))
     masks = materialize(user_masks(interactions, hot))
     cold = cold_pairs(interactions, hot, masks, threshold)
+    # A pair whose hot overlap alone passes the threshold and that also shares a
+    # cold article passes with its exact value too, so it is already in ``cold``.
     pure_hot = hot_only_pairs(masks, threshold).join(cold.select("u", "v"), ["u", "v"], "left_anti")
     return (
-        cold.where(F.col("similarity") > F.lit(float(threshold)))
-        .unionByName(pure_hot)
+        cold.unionByName(pure_hot)
         .select(F.col("u").alias("user_id"), F.col("v").alias("neighbor_id"), "similarity")
     )
 

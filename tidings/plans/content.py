@@ -54,7 +54,7 @@ def catalogue_text_model(inputs: Inputs, n_features: int) -> TextModel:
 
 def corpus_text_model(inputs: Inputs, targets: DataFrame, as_of, days: float, n_features: int) -> tuple[TextModel, DataFrame]:
     catalog = inputs.catalog(TEXT_COLUMNS)
-    ids = content_corpus_ids(catalog, inputs.history_train, targets, as_of, days).select("article_id")
+    ids = materialize(content_corpus_ids(catalog, inputs.history_train, targets, as_of, days).select("article_id"))
     corpus = catalog.join(ids, "article_id", "left_semi")
     return text_model(corpus, inputs.stop_words, n_features), ids
 
@@ -102,20 +102,6 @@ def _item_rows(corpus_ids: DataFrame, sparse: DataFrame) -> DataFrame:
     )
 
 
-def _user_rows(reads: DataFrame, sparse_profiles: DataFrame) -> DataFrame:
-    users = reads.select("user_id").distinct()
-    return (
-        users.join(sparse_profiles, "user_id", "left")
-        .join(ct.seen_lists(reads), "user_id", "left")
-        .select(
-            "user_id",
-            F.coalesce("indices", _empty("int")).alias("indices"),
-            F.coalesce("values", _empty("double")).alias("values"),
-            "seen",
-        )
-    )
-
-
 def tfidf_ranking(
     inputs: Inputs,
     targets: DataFrame,
@@ -130,11 +116,12 @@ def tfidf_ranking(
     The corpus is built for all ``targets``; lists are made for ``scored_users``
     (default: the targets)."""
     model, ids = corpus_text_model(inputs, targets, as_of, days, n_features)
-    vectors = tfidf_of(model)
-    reads = ct.corpus_reads(inputs.history_train, targets if scored_users is None else scored_users, ids)
-    profiles = tx.sparse_rows(ct.profile_weights(reads, vectors), model.vocab, "user_id")
-    items = _item_rows(ids, tx.sparse_rows(vectors, model.vocab, "article_id")).checkpoint()
-    users = _user_rows(reads, profiles).checkpoint()
+    indexed = materialize(
+        tfidf_of(model).join(F.broadcast(model.vocab), "term").select("article_id", "index", "weight")
+    )
+    reads = materialize(ct.corpus_reads(inputs.history_train, targets if scored_users is None else scored_users, ids))
+    items = materialize(_item_rows(ids, tx.sparse_indexed(indexed, "article_id")))
+    users = materialize(ct.profile_rows(reads, indexed))
     return blocked_top_n(users, items, n_features, n)
 
 
