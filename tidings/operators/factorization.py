@@ -175,7 +175,7 @@ def sgd_factors(
 
     update = _sgd_block(float(learning_rate), float(regularization))
     for p in range(done + 1, n_iterations):
-        errors = []
+        earlier_errors = None
         for s in range(int(blocks)):
             step_pairs = keyed_pairs.where(F.pmod(F.col("_ab") - F.col("_ub"), b) == s).select(
                 "user_id", "article_id", F.col("_ub").alias("_key")
@@ -191,27 +191,30 @@ def sgd_factors(
                 step_pairs.groupBy("_key")
                 .cogroup(step_factors.groupBy("_key"))
                 .applyInPandas(update, FACTOR_SCHEMA)
-                .checkpoint()
             )
+            if s == int(blocks) - 1:
+                break
+            # Within a pass, each sub-step is checkpointed to cut the lineage; the
+            # last one is written directly as the pass, with the earlier error rows.
+            out = out.checkpoint()
             factors = out.where(F.col("side") != "error").select("side", "id", "features")
-            errors.append(out.where(F.col("side") == "error").select("sse", "pairs"))
-        pass_errors = errors[0]
-        for e in errors[1:]:
-            pass_errors = pass_errors.unionByName(e)
-        summary = pass_errors.agg(F.sum("sse").alias("sse"), F.sum("pairs").alias("pairs")).select(
-            F.lit("error").alias("side"), F.lit(p).cast("long").alias("id"),
-            F.lit(None).cast("array<double>").alias("features"), "sse", F.col("pairs").cast("long"),
-        )
-        written = factors.select(
-            "side", "id", "features", F.lit(None).cast("double").alias("sse"), F.lit(None).cast("long").alias("pairs")
-        ).unionByName(summary)
+            step_errors = out.where(F.col("side") == "error")
+            earlier_errors = step_errors if earlier_errors is None else earlier_errors.unionByName(step_errors)
+        written = out if earlier_errors is None else out.unionByName(earlier_errors)
         written.write.mode("overwrite").parquet(f"{work_dir}/pass={p}")
-        factors = _read_pass(spark, f"{work_dir}/pass={p}").where(F.col("side") != "error").select("side", "id", "features")
+        factors = (
+            spark.read.schema(FACTOR_SCHEMA)
+            .parquet(f"{work_dir}/pass={p}")
+            .where(F.col("side") != "error")
+            .select("side", "id", "features")
+        )
 
     with_pass = T.StructType(FACTOR_SCHEMA.fields + [T.StructField("pass", T.IntegerType())])
     history = spark.read.schema(with_pass).parquet(work_dir)
-    errors = history.where(F.col("side") == "error").select(
-        F.col("pass"), (F.col("sse") / F.col("pairs")).alias("mse")
+    errors = (
+        history.where(F.col("side") == "error")
+        .groupBy("pass")
+        .agg((F.sum("sse") / F.sum("pairs")).alias("mse"))
     )
     return factors, errors
 

@@ -110,12 +110,14 @@ def tfidf_ranking(
     days: float = 15,
     n_features: int = 1000,
     scored_users: DataFrame | None = None,
+    prepared: tuple[TextModel, DataFrame] | None = None,
 ) -> DataFrame:
     """Long TF-IDF lists ``(user_id, rank, article_id, score)``.
 
     The corpus is built for all ``targets``; lists are made for ``scored_users``
-    (default: the targets)."""
-    model, ids = corpus_text_model(inputs, targets, as_of, days, n_features)
+    (default: the targets). ``prepared`` passes in a corpus text model built
+    once for several rankings."""
+    model, ids = prepared or corpus_text_model(inputs, targets, as_of, days, n_features)
     indexed = materialize(
         tfidf_of(model).join(F.broadcast(model.vocab), "term").select("article_id", "index", "weight")
     )
@@ -194,10 +196,11 @@ def lda_ranking(
     seed: int = 1,
     model_dir: str | None = None,
     scored_users: DataFrame | None = None,
+    prepared: tuple[TextModel, DataFrame] | None = None,
 ) -> DataFrame:
     """Long topic-model lists ``(user_id, rank, article_id, score)``; the corpus is
     built for all ``targets``, lists are made for ``scored_users`` (default: the targets)."""
-    model, ids = corpus_text_model(inputs, targets, as_of, days, n_features)
+    model, ids = prepared or corpus_text_model(inputs, targets, as_of, days, n_features)
     mixtures = _fit_topics(model, n_topics, n_iterations, seed, model_dir).checkpoint()
     reads = ct.corpus_reads(inputs.history_train, targets if scored_users is None else scored_users, ids)
     profiles = ct.profile_mixtures(reads, mixtures)
