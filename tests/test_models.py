@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidings.operators.interactions import sample_users
-from tidings.plans import compare, content, factorization, hybrid, popularity
+from tidings.plans import compare, content, factorization, hybrid, neighbors, popularity
 from tidings.plans.common import Inputs
 from tidings.plans.content import _fit_topics, text_model
 from tidings.sources import ARTICLES_SCHEMA
@@ -98,3 +98,14 @@ def test_als_factor_table(spark, sf0001):
     assert {r.id for r in rows if r.side == "user"} == users
     assert {r.id for r in rows if r.side == "article"} == items
     assert all(len(r.features) == 20 and all(math.isfinite(x) for x in r.features) for r in rows)
+
+
+def test_evaluate_method_matches_the_fixed_rows(spark, sf0001):
+    row = compare.evaluate_method(spark, sf0001, "knn").first()
+    want = neighbors.evaluate_knn(spark, sf0001).first()
+    assert row.users == want.users
+    assert row.precision == pytest.approx(want.precision, abs=1e-12)
+    drawn = compare.evaluate_method(spark, sf0001, "bas", sample=5, seed=3).first()
+    assert drawn.users == min(5, Inputs(spark, sf0001).cohort().count())
+    with pytest.raises(ValueError):
+        compare.evaluate_method(spark, sf0001, "nope")
