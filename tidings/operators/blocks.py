@@ -143,6 +143,11 @@ def blocked_top_n(
         F.pmod(F.xxhash64("article_id"), F.lit(item_blocks)).cast("int").alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("ub"),
     )
+    # One task per block pair: the pairs are few and heavy, so they are not left
+    # to adaptive coalescing, which sizes partitions by bytes.
+    pairs = int(user_blocks) * int(item_blocks)
+    left = left.repartition(pairs, "ub", "ib")
+    right = right.repartition(pairs, "ub", "ib")
     winners = (
         left.groupBy("ub", "ib")
         .cogroup(right.groupBy("ub", "ib"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tidings.functions import rounded
 from tidings.operators.joins import broadcast_if_small
 from tidings.operators.ranking import top_n_per_user
-from tidings.session import materialize
+from tidings.session import materialize, spread
 
 # Hot articles are kept as bits of one signed 64-bit mask, never the sign bit.
 MAX_HOT_BITS = 62
@@ -67,7 +67,7 @@ def cold_pairs(interactions: DataFrame, hot: DataFrame, masks: DataFrame, thresh
     """Exact similarity above ``threshold`` of every ordered pair sharing at least
     one cold article, with the length filter applied while pairing."""
     cold = interactions.select("user_id", "article_id").join(F.broadcast(hot), "article_id", "left_anti")
-    sized = cold.join(masks, "user_id")
+    sized = spread(cold.join(broadcast_if_small(masks), "user_id"), "article_id")
     left = sized.select(F.col("article_id"), F.col("user_id").alias("u"), F.col("n").alias("n_u"))
     right = sized.select(F.col("article_id"), F.col("user_id").alias("v"), F.col("n").alias("n_v"))
     bound = float(threshold) * float(threshold)

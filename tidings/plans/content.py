@@ -21,7 +21,7 @@ from tidings.operators.blocks import blocked_top_n, dense_rows
 from tidings.operators.ranking import recommendation_lists
 from tidings.plans.basics import content_corpus_ids
 from tidings.plans.common import AS_OF, Inputs, output_path, write_table
-from tidings.session import materialize, work_path
+from tidings.session import materialize, spread, work_path
 
 TEXT_COLUMNS = ["title", "subtitle", "body", "category_str", "published_time"]
 
@@ -41,7 +41,7 @@ class TextModel:
 def text_model(corpus_articles: DataFrame, stop_words: DataFrame, n_features: int) -> TextModel:
     """Tokens, vocabulary and term counts of a corpus; the token rows are
     materialised once, as every later step reads them."""
-    texts = tx.article_text(corpus_articles)
+    texts = spread(tx.article_text(corpus_articles), "article_id")
     rows = materialize(tx.token_rows(texts, stop_words))
     vocab = materialize(tx.vocabulary(rows, n_features))
     counts = materialize(tx.term_counts(rows, vocab))
@@ -156,7 +156,7 @@ def evaluate_bow(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def _fit_topics(model: TextModel, n_topics: int, n_iterations: int, seed: int, model_dir: str | None):
-    vectors = tp.count_vectors(model.tokens, model.vocab).checkpoint()
+    vectors = materialize(spread(tp.count_vectors(model.tokens, model.vocab), "article_id"))
     lda = tp.fit_lda(vectors, n_topics, n_iterations, seed)
     if model_dir:
         lda.write().overwrite().save(model_dir)

@@ -70,6 +70,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def spread(df, *keys):
+    """Hash-partition ``df`` on ``keys`` into ``spark.sql.shuffle.partitions`` parts.
+
+    Used before a step that multiplies rows (a join that fans out ~100×):
+    adaptive execution sizes partitions by the small input and would coalesce
+    them into a few tasks; an explicit partition count is kept, and the hash
+    partitioning on ``keys`` also serves the aggregates that follow."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys)
+
+
 def work_path(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder for a job's written tables under the shared checkpoint root.
 
