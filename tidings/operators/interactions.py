@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions import list_length
-
 
 def distinct_users(table: DataFrame) -> DataFrame:
     """Distinct ``user_id``; the partial aggregate collapses a heavy account's
@@ -101,19 +99,18 @@ def recent_clicks(
 ) -> DataFrame:
     """Target users' clicks on the given (recent) articles, with click counts.
 
-    Click time plays no part; recency is a property of the article.
+    Click time plays no part; recency is a property of the article. Clicks are
+    counted per pair first (a partial aggregate), so a heavy account reaches the
+    joins as one row per article it clicked, not one row per click.
     """
-    own = restrict_to_users(behaviors.select("user_id", "article_ids_clicked"), users)
-    return click_counts(own).join(recent.select("article_id"), "article_id", "left_semi").select(
-        "user_id", "article_id", "clicks"
+    counts = click_counts(behaviors.select("user_id", "article_ids_clicked"))
+    return (
+        restrict_to_users(counts, distinct_users(users))
+        .join(recent.select("article_id"), "article_id", "left_semi")
+        .select("user_id", "article_id", "clicks")
     )
 
 
-def clicks_per_row(behaviors: DataFrame) -> DataFrame:
-    """Behaviour rows with ``clicks`` = length of the click list (0 for NULL)."""
-    return behaviors.withColumn("clicks", list_length("article_ids_clicked"))
-
-
 def sample_users(users: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, |users|)`` users, each equally likely, repeatable for a seed.
 

@@ -100,11 +100,6 @@ def tfidf_vectors(counts: DataFrame, corpus_size: F.Column | int) -> DataFrame:
     return raw.select("article_id", "term", (F.col("_w") / norm).alias("weight"))
 
 
-def sparse_rows(long: DataFrame, vocab: DataFrame, key: str, value: str = "weight") -> DataFrame:
-    """``(key, indices, values)`` rows from long ``(key, term, value)`` rows."""
-    return sparse_indexed(long.join(F.broadcast(vocab), "term"), key, value)
-
-
 def sparse_indexed(indexed: DataFrame, key: str, value: str = "weight") -> DataFrame:
     """``(key, indices, values)`` rows from long ``(key, index, value)`` rows."""
     packed = indexed.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("index", value))).alias("_e"))
