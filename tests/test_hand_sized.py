@@ -144,3 +144,23 @@ def test_metrics(spark):
     assert ev.mean_ndcg(recs, truth).first().mean_ndcg == pytest.approx(0.346713, abs=1e-6)
     hits = [r.hit for r in ev.recommendation_hits(recs, truth).where("user_id = 1").orderBy("rank").collect()]
     assert hits == [0, 1, 1]
+
+
+def test_read_articles_and_unseen_candidates(spark, popular):
+    from tidings.operators.interactions import read_articles, unseen_candidates
+
+    history = spark.createDataFrame(
+        [(1, [dt.datetime(2023, 6, 1)] * 3, [None] * 3, [101, 101, 999], [1.0] * 3)], HISTORY_SCHEMA
+    )
+    users = spark.createDataFrame([(1,), (1,)], "user_id bigint")
+    assert [r.article_id for r in read_articles(popular, history, users).collect()] == [101]
+    cands = spark.createDataFrame([(1, 101), (1, 102), (2, 101)], "user_id bigint, article_id bigint")
+    seen = spark.createDataFrame([(1, 101), (1, 101)], "user_id bigint, article_id bigint")
+    assert sorted((r.user_id, r.article_id) for r in unseen_candidates(cands, seen).collect()) == [(1, 102), (2, 101)]
+
+
+def test_scan_tables_declares_every_schema(spark, sf0001):
+    from tidings.sources import SCHEMAS, scan_tables
+
+    loaded = scan_tables(spark, sf0001)
+    assert {name: df.schema for name, df in loaded.items()} == SCHEMAS

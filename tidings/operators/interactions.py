@@ -94,6 +94,17 @@ def restrict_to_users(table: DataFrame, users: DataFrame) -> DataFrame:
     return table.join(users.select("user_id"), "user_id", "left_semi")
 
 
+def read_articles(catalog: DataFrame, history: DataFrame, users: DataFrame) -> DataFrame:
+    """Catalogue rows that at least one of ``users`` has read."""
+    read = history_reads(restrict_to_users(history, distinct_users(users))).select("article_id").distinct()
+    return catalog.join(read, "article_id", "left_semi")
+
+
+def unseen_candidates(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+    """Candidate ``(user_id, article_id, ...)`` rows minus each user's ``seen`` pairs."""
+    return candidates.join(seen.select("user_id", "article_id").distinct(), ["user_id", "article_id"], "left_anti")
+
+
 def recent_clicks(
     behaviors: DataFrame, users: DataFrame, recent: DataFrame
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from tidings.sources.tables import (
     read_raw,
     read_stop_words,
     read_table,
+    scan_tables,
     table_path,
 )
 
@@ -29,5 +30,6 @@ __all__ = [
     "read_raw",
     "read_stop_words",
     "read_table",
+    "scan_tables",
     "table_path",
 ]

@@ -100,3 +100,8 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the schema stored in its files (for schema-agnostic profiles)."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def scan_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All five tables of ``data_dir``, each read lazily with its declared schema."""
+    return {name: read_table(spark, data_dir, name) for name in SCHEMAS}
