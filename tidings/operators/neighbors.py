@@ -105,11 +105,14 @@ def _overlapping_masks(masks: DataFrame) -> DataFrame:
     bits = _mask_bits(masks)
     a = bits.select(F.col("mask").alias("m_u"), "bit")
     b = bits.select(F.col("mask").alias("m_s"), "bit")
+    shared = F.col("m_u").bitwiseAND(F.col("m_s"))
+    # A pair meets once per shared bit; keep it at its lowest shared bit only,
+    # which makes it unique without a de-duplicating shuffle.
+    lowest = shared.bitwiseAND(-shared)
     return (
         a.join(b, "bit")
-        .select("m_u", "m_s")
-        .distinct()
-        .withColumn("ov", F.bit_count(F.col("m_u").bitwiseAND(F.col("m_s"))).cast("long"))
+        .where(lowest == _power_of_two(F.col("bit")))
+        .select("m_u", "m_s", F.bit_count(shared).cast("long").alias("ov"))
     )
 
 
