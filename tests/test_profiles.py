@@ -137,3 +137,34 @@ def test_reports_cover_every_section(spark, sf001, report):
     rows = report(spark, sf001)
     assert rows.columns == ["section", "detail"]
     assert rows.select("section").distinct().count() >= 2
+
+
+def brute_quantile(xs, q):
+    xs = sorted(xs)
+    pos = q * (len(xs) - 1)
+    lo, hi = int(pos // 1), -int(-pos // 1)
+    return xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
+
+
+@pytest.mark.parametrize("accuracy", [10000, 2])
+def test_exact_quantiles_match_brute_force(spark, accuracy):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    # One metric with a hot value holding a third of its rows, one spread out,
+    # one with a single row and one with negative and repeated values.
+    rows += [("hot", 5.0)] * 300 + [("hot", float(rnd.randint(0, 1000))) for _ in range(600)]
+    rows += [("spread", rnd.uniform(-50, 50)) for _ in range(777)]
+    rows += [("single", 3.5)]
+    rows += [("few", v) for v in (-1.0, -1.0, 2.0, 8.0)]
+    long = spark.createDataFrame(rows, "metric string, value double")
+    qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {(r.metric, r.q): r.quantile for r in profiling.exact_quantiles(long, qs, accuracy).collect()}
+    by_metric = {}
+    for m, v in rows:
+        by_metric.setdefault(m, []).append(v)
+    assert len(got) == len(by_metric) * len(qs)
+    for m, xs in by_metric.items():
+        for q in qs:
+            assert got[(m, q)] == pytest.approx(brute_quantile(xs, q), abs=1e-9)

@@ -8,6 +8,7 @@ so only a few numbers per task are shuffled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidings.functions import list_length, read_time_per_view
@@ -42,10 +43,109 @@ def catalog_summary(articles: DataFrame) -> DataFrame:
     )
 
 
+QUARTILES = [0.25, 0.5, 0.75]
+
+# Rank accuracy of the sketch that narrows each quantile search; the band of
+# candidate values around a quantile holds about 4 / SEARCH_ACCURACY of the rows.
+SEARCH_ACCURACY = 10000
+
+
+def exact_quantiles(long: DataFrame, qs: list[float], accuracy: int = SEARCH_ACCURACY) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per ``metric``, without one task per metric.
+
+    ``long`` holds ``(metric, value)`` rows without NULLs. The quantile at ``q`` is
+    interpolated at position ``q * (n - 1)`` between the two nearest order statistics.
+    A quantile sketch (bounded memory per task) brackets each target rank by a value
+    band ``[lo, hi]`` holding about ``4 / accuracy`` of the rows; the rows below the band
+    are only counted, and only the distinct values inside the band are ranked by a
+    window. If the sketch's band misses the rank, that quantile ranks all its metric's
+    values instead, so the answer is exact either way.
+
+    Returns ``(metric, q, quantile)``.
+    """
+    margin = 2.0 / accuracy
+    probes = [max(0.0, q - margin) for q in qs] + [min(1.0, q + margin) for q in qs]
+    sketch = long.groupBy("metric").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("value", probes, accuracy).alias("_probe"),
+    )
+    k = len(qs)
+    targets = sketch.select(
+        "metric",
+        "n",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(q).alias("q"),
+                        F.col("_probe")[i].alias("lo"),
+                        F.col("_probe")[i + k].alias("hi"),
+                    )
+                    for i, q in enumerate(qs)
+                ]
+            )
+        ).alias("t"),
+    ).select(
+        "metric",
+        "t.q",
+        "t.lo",
+        "t.hi",
+        F.floor(F.col("t.q") * (F.col("n") - 1)).cast("long").alias("r0"),
+        F.ceil(F.col("t.q") * (F.col("n") - 1)).cast("long").alias("r1"),
+        (F.col("t.q") * (F.col("n") - 1)).alias("pos"),
+    )
+    # Distinct values with their counts: repeated values collapse map-side.
+    counted = long.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    # The target table has one row per metric and quantile, a fixed small size.
+    with_targets = counted.join(F.broadcast(targets), "metric")
+    band = with_targets.groupBy("metric", "q").agg(
+        F.sum(F.when(F.col("value") < F.col("lo"), F.col("cnt")).otherwise(0)).alias("below"),
+        F.sum(F.when(F.col("value").between(F.col("lo"), F.col("hi")), F.col("cnt")).otherwise(0)).alias("inside"),
+    )
+    checked = targets.join(band, ["metric", "q"]).select(
+        "metric",
+        "q",
+        "r0",
+        "r1",
+        "pos",
+        ((F.col("below") <= F.col("r0")) & (F.col("below") + F.col("inside") > F.col("r1"))).alias("hit"),
+        "lo",
+        "hi",
+        "below",
+    )
+    searched = checked.select(
+        "metric",
+        "q",
+        "r0",
+        "r1",
+        "pos",
+        F.when(F.col("hit"), F.col("lo")).alias("lo"),
+        F.when(F.col("hit"), F.col("hi")).alias("hi"),
+        F.when(F.col("hit"), F.col("below")).otherwise(F.lit(0)).alias("below"),
+    )
+    candidates = counted.join(F.broadcast(searched), "metric").where(
+        F.col("lo").isNull() | F.col("value").between(F.col("lo"), F.col("hi"))
+    )
+    running = Window.partitionBy("metric", "q").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = candidates.withColumn("upto", F.col("below") + F.sum("cnt").over(running))
+    picked = ranked.groupBy("metric", "q").agg(
+        F.first("pos").alias("pos"),
+        F.first("r0").alias("r0"),
+        F.min(F.when(F.col("upto") > F.col("r0"), F.col("value"))).alias("v0"),
+        F.min(F.when(F.col("upto") > F.col("r1"), F.col("value"))).alias("v1"),
+    )
+    return picked.select(
+        "metric",
+        "q",
+        (F.col("v0") + (F.col("pos") - F.col("r0")) * (F.col("v1") - F.col("v0"))).alias("quantile"),
+    )
+
+
 def engagement_stats(articles: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max per metric.
 
-    Quartiles are exact, interpolated at position ``q * (n - 1)``.
+    Quartiles are exact, interpolated at position ``q * (n - 1)``
+    (see :func:`exact_quantiles`).
     """
     long = engagement_long(articles)
     stats = long.groupBy("metric").agg(
@@ -53,21 +153,31 @@ def engagement_stats(articles: DataFrame) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("value").alias("max"),
     )
+    quartiles = (
+        exact_quantiles(long, QUARTILES)
+        .groupBy("metric")
+        .pivot("q", QUARTILES)
+        .agg(F.first("quantile"))
+        .toDF("metric", "p25", "median", "p75")
+    )
     names = F.array(*[F.lit(m) for m in ENGAGEMENT_METRICS])
     every_metric = articles.sparkSession.range(1).select(F.explode(names).alias("metric"))
-    return every_metric.join(stats, "metric", "left").select(
-        "metric",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        "mean",
-        "stddev",
-        "min",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("p75"),
-        "max",
+    return (
+        every_metric.join(stats, "metric", "left")
+        .join(quartiles, "metric", "left")
+        .select(
+            "metric",
+            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+            "mean",
+            "stddev",
+            "min",
+            "p25",
+            "median",
+            "p75",
+            "max",
+        )
     )
 
 
