@@ -106,3 +106,20 @@ def test_hot_cold_plan_matches_brute_force(spark, seed):
     for r in nb.user_neighborhoods(df, 0.2, 3, hot_readers=10, max_hot=4).orderBy("user_id", "rank").collect():
         got.setdefault(r.user_id, []).append(r.neighbor_id)
     assert got == hoods
+
+
+def test_unseen_lists_match_filtering_all_scores_then_ranking(spark, odd):
+    from tidings.plans import neighbors as plans
+    from tidings.plans.common import Inputs
+
+    got = {r.user_id: list(r.recommended_article_ids) for r in plans.recommend_knn_unseen(spark, odd).collect()}
+    clicks = interaction_matrix(Inputs(spark, odd).behaviors).select("user_id", "article_id").toPandas()
+    seen = set(zip(clicks.user_id, clicks.article_id))
+    scores = plans.knn_mean_scores(spark, odd).toPandas()
+    scores = scores[[(u, a) not in seen for u, a in zip(scores.user_id, scores.article_id)]]
+    scores = scores.assign(key=scores.score.round(9)).sort_values(["user_id", "key", "article_id"], ascending=[True, False, True])
+    want = {u: list(g.article_id[:10]) for u, g in scores.groupby("user_id")}
+    assert set(got) == set(clicks.user_id)
+    for user, articles in got.items():
+        assert not any((user, a) in seen for a in articles)
+        assert articles == want.get(user, [])

@@ -66,10 +66,17 @@ def knn_weighted_scores(
     return nb.knn_weighted_scores(_candidates(spark, data_dir, threshold, k), ratings, base)
 
 
-def knn_lists(inputs: Inputs, users: DataFrame, n: int = 10, threshold: float = THRESHOLD, k: int = NEIGHBOURS) -> DataFrame:
+def knn_lists(
+    inputs: Inputs,
+    users: DataFrame,
+    n: int = 10,
+    threshold: float = THRESHOLD,
+    k: int = NEIGHBOURS,
+    exclude_seen: bool = False,
+) -> DataFrame:
     """Packed lists for ``users``; users without neighbours get an empty list."""
     interactions = interaction_matrix(inputs.behaviors)
-    ranked = nb.recommend_knn(users, interactions, n, threshold, k)
+    ranked = nb.recommend_knn(users, interactions, n, threshold, k, exclude_seen=exclude_seen)
     return recommendation_lists(ranked, users)
 
 
@@ -79,6 +86,19 @@ def recommend_knn(spark: SparkSession, data_dir: str, n: int = 10, threshold: fl
     return knn_lists(inputs, distinct_users(inputs.behaviors), n, threshold, k)
 
 
+def recommend_knn_unseen(
+    spark: SparkSession, data_dir: str, n: int = 10, threshold: float = THRESHOLD, k: int = NEIGHBOURS
+) -> DataFrame:
+    """Top-ten neighbour-scored articles per reader, leaving out what the reader already clicked.
+
+    The anti-join on ``(user_id, article_id)`` runs on the candidate rows before
+    the per-reader top-n, so a reader still gets ``n`` articles when neighbours
+    offer enough unread ones.
+    """
+    inputs = Inputs(spark, data_dir)
+    return knn_lists(inputs, distinct_users(inputs.behaviors), n, threshold, k, exclude_seen=True)
+
+
 def recommend_knn_job(
     spark: SparkSession,
     data_dir: str,
