@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import packing
+from tidings.llm import nearest, packing, quality, toxicity
 from tidings.llm import token_counts as counts
+from tidings.llm.labels import held_out
 from tidings.llm.tokens import tokenizer_path
 
 
@@ -32,3 +33,33 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(
         _table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), capacity=1024, end_id=2
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's quality score, and whether it passes ``threshold``."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return quality.score_quality(docs.select("doc_id", "text"), labels, docs).select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Every document's toxicity. The chain first predicts whether a text is junk,
+    whose words would otherwise pass for toxic ones, and then whether it is toxic."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    junk = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), junk, ["junk", "toxic"]).select(
+        "doc_id",
+        (F.col("toxicity.toxic") >= threshold).alias("toxic"),
+        F.col("toxicity.toxic").alias("toxic_score"),
+        F.col("toxicity.junk").alias("junk_score"),
+    )
