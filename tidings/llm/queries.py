@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import nearest, packing, quality, toxicity
+from tidings.llm import decontamination, nearest, packing, personal_data, quality, toxicity
 from tidings.llm import token_counts as counts
 from tidings.llm.labels import held_out
 from tidings.llm.tokens import tokenizer_path
@@ -63,3 +63,28 @@ def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.5)
         F.col("toxicity.toxic").alias("toxic_score"),
         F.col("toxicity.junk").alias("junk_score"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts per kind, the positions, and a digest
+    of the positions of emails, addresses, cards and phones."""
+    docs = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    spans = F.col("personal_data")
+    base = F.filter(spans, lambda s: s["order"] < len(personal_data.BASE_KINDS))
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.BASE_KINDS
+    ]
+    return docs.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.span_list(base).cast("binary"), 256).alias("base_sha256"),
+        personal_data.span_list(spans).alias("spans"),
+        F.array_max(F.transform(spans, lambda s: s["score"])).alias("highest_score"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain passages of the benchmark, with the passages' places."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
