@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import decontamination, nearest, packing, personal_data, quality, toxicity
+from tidings.llm import decontamination, nearest, packing, personal_data, quality, similar_texts, toxicity
 from tidings.llm import token_counts as counts
 from tidings.llm.labels import held_out
 from tidings.llm.tokens import tokenizer_path
@@ -88,3 +88,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain passages of the benchmark, with the passages' places."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of similar documents."""
+    return similar_texts.similar_classes(_table(spark, data_dir, "documents")).select(
+        "doc_id", "class_id", "links", "copies"
+    )
