@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import decontamination, nearest, packing, personal_data, quality, similar_texts, toxicity
+from tidings.llm import decontamination, nearest, packing, personal_data, quality, repeated_passages, similar_texts, toxicity
 from tidings.llm import token_counts as counts
 from tidings.llm.labels import held_out
 from tidings.llm.tokens import tokenizer_path
@@ -95,3 +95,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_texts.similar_classes(_table(spark, data_dir, "documents")).select(
         "doc_id", "class_id", "links", "copies"
     )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages of 50 bytes or more that an
+    earlier document has, as counts and a digest."""
+    return repeated_passages.remove_repeats(_table(spark, data_dir, "documents"), with_bytes=False)
