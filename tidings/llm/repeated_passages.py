@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.suffixes import common_prefixes, suffix_order
-from tidings.operators.joins import broadcast_if_small
 from tidings.session import materialize
 
 LENGTH = 50
@@ -109,12 +108,16 @@ def _slices(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _dealt(table: np.ndarray, parts: np.ndarray, kind: str) -> pd.DataFrame:
-    """Rows of a structured array, one chunk for each part that they go to. The fields are
-    stored one after another, which compresses better."""
+    """Rows of a structured array, one chunk for each part that they go to. Fields, and
+    within them first bytes, second bytes and so on, are stored together: so they
+    compress several times better."""
     order = np.argsort(parts, kind="stable")
     table, parts = table[order], parts[order]
     cuts = np.flatnonzero(np.diff(parts, prepend=-1))
-    bodies = [b"".join(block[f].tobytes() for f in table.dtype.names) for block in np.split(table, cuts[1:])] if len(table) else []
+    bodies = []
+    for block in np.split(table, cuts[1:]) if len(table) else []:
+        fields = (np.ascontiguousarray(block[f]).view(np.uint8).reshape(len(block), -1) for f in table.dtype.names)
+        bodies.append(b"".join(f.T.tobytes() for f in fields))
     return pd.DataFrame({"part": parts[cuts].astype("int32"), "kind": kind, "body": bodies})
 
 
@@ -123,21 +126,34 @@ def _gathered(bodies: pd.Series, dtype: np.dtype) -> np.ndarray:
     for body in bodies:
         table, at = np.empty(len(body) // dtype.itemsize, dtype), 0
         for f in dtype.names:
-            kind = dtype[f]
-            table[f] = np.frombuffer(body, kind, len(table), at)
-            at += kind.itemsize * len(table)
+            width = dtype[f].itemsize
+            planes = np.frombuffer(body, np.uint8, width * len(table), at).reshape(width, len(table))
+            table[f] = np.ascontiguousarray(planes.T).view(dtype[f]).ravel()
+            at += width * len(table)
         tables.append(table)
     return np.concatenate(tables)
 
 
-def _repeats_first(table: np.ndarray, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """``table`` sorted by ``keys`` and document, and for each row whether a smaller document
-    has the same keys."""
-    table = table[np.lexsort((table["start"], table["doc"], *(table[k] for k in reversed(keys))))]
-    new = np.ones(len(table), bool)
-    new[1:] = np.logical_or.reduce([table[k][1:] != table[k][:-1] for k in keys])
-    least = table["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
-    return table, table["doc"] > least
+def _groups(table: np.ndarray, keys: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal ``keys`` together, the groups' starts in it, and the group
+    of each place."""
+    order = np.lexsort([table[k] for k in reversed(keys)])
+    new = np.zeros(len(table), bool)
+    new[:1] = True
+    for k in keys:
+        held = table[k][order]
+        new[1:] |= held[1:] != held[:-1]
+    return order, np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def _repeats(table: np.ndarray) -> np.ndarray:
+    """For each stretch, whether a smaller document has one of equal content."""
+    found = np.zeros(len(table), bool)
+    if len(table):
+        order, starts, group = _groups(table, ["mark", "content"])
+        docs = table["doc"][order]
+        found[order] = docs > np.minimum.reduceat(docs, starts)[group]
+    return found
 
 
 def _find_stretches(parts: int):
@@ -157,7 +173,8 @@ def _find_stretches(parts: int):
                 continue
             # What a document here repeats from another one here needs no meeting: so a
             # passage in very many documents sends one stretch per batch to its mark.
-            table, known = _repeats_first(np.concatenate(found), ["mark", "content"])
+            table = np.concatenate(found)
+            known = _repeats(table)
             yield _dealt(table[~known], (table["mark"][~known] % np.uint64(parts)).astype(np.int64), "open")
             yield _dealt(table[known], table["row"][known] % parts, "repeat")
 
@@ -169,16 +186,15 @@ def _settle(parts: int):
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         known = _gathered(rows["body"][rows["kind"] == "repeat"], STRETCH)
-        table, repeats = _repeats_first(_gathered(rows["body"][rows["kind"] == "open"], STRETCH), ["mark", "content"])
+        table = _gathered(rows["body"][rows["kind"] == "open"], STRETCH)
+        repeats = _repeats(table)
         known = np.concatenate([known, table[repeats]])
         left = table[~repeats]
-        new = np.ones(len(left), bool)
-        new[1:] = left["mark"][1:] != left["mark"][:-1]
-        starts = np.flatnonzero(new)
-        group = np.cumsum(new) - 1
-        mixed = np.zeros(0, bool)
+        mixed = np.zeros(len(left), bool)
         if len(left):
-            mixed = (np.minimum.reduceat(left["doc"], starts) != np.maximum.reduceat(left["doc"], starts))[group]
+            order, starts, group = _groups(left, ["mark"])
+            docs = left["doc"][order]
+            mixed[order] = (np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts))[group]
         unclear = left[mixed]
         return pd.concat(
             [_dealt(known, known["row"] % parts, "repeat"), _dealt(unclear, unclear["row"] % parts, "unclear")]
@@ -299,19 +315,15 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
 
     met = rows.select("row", "doc", "text").mapInPandas(_find_stretches(parts), CHUNK)
     settled = materialize(met.groupBy("part").applyInPandas(_settle(parts), CHUNK))
-    touched = materialize(settled.filter("kind = 'unclear'").mapInPandas(_rows_of, "row bigint").distinct())
-    by_part = F.pmod("row", F.lit(parts)).cast("int").alias("part")
-    unclear = (
-        rows.join(broadcast_if_small(touched, 1_000_000), "row", "left_semi")
-        .select("row", "text", by_part)
-        .groupBy("part")
-        .cogroup(settled.filter("kind = 'unclear'").groupBy("part"))
-        .applyInPandas(_cut_out(parts), "part int, body binary, data binary")
+    # Both joins with the texts group them alike, so that Spark moves them once.
+    texts = rows.select("row", "doc_id", "text", F.pmod("row", F.lit(parts)).cast("int").alias("part")).groupBy("part")
+    unclear = texts.cogroup(settled.filter("kind = 'unclear'").groupBy("part")).applyInPandas(
+        _cut_out(parts), "part int, body binary, data binary"
     )
     compared = unclear.groupBy("part").applyInPandas(_compare(parts), CHUNK)
     repeats = settled.filter("kind = 'repeat'").unionByName(compared)
     columns = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
-    pairs = rows.select("row", "doc_id", "text", by_part).groupBy("part").cogroup(repeats.groupBy("part"))
+    pairs = texts.cogroup(repeats.groupBy("part"))
     if with_bytes:
         return pairs.applyInPandas(_remove, columns + ", kept binary")
     return pairs.applyInPandas(_remove_only_counted, columns)
@@ -319,8 +331,3 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
 
 def _remove_only_counted(docs: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
     return _remove(docs, chunks).drop(columns="kept")
-
-
-def _rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"row": np.unique(_gathered(batch["body"], STRETCH)["row"])})
