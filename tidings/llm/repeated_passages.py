@@ -245,6 +245,18 @@ def _sorted_strings(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, ..
     return strings, least, np.cumsum(new) - 1, owner[order], order - begins[owner[order]]
 
 
+def _joined(found: np.ndarray) -> np.ndarray:
+    """Single strings as stretches: those that start one after another become one."""
+    found = found[np.lexsort((found["start"], found["row"]))]
+    new = np.ones(len(found), bool)
+    new[1:] = (found["row"][1:] != found["row"][:-1]) | (found["start"][1:] != found["start"][:-1] + 1)
+    heads = np.flatnonzero(new)
+    counts = np.diff(heads, append=len(found))
+    found = found[heads]
+    found["count"] = counts
+    return found
+
+
 def _compare(parts: int):
     """Per part of marks: the strings that start in a smaller document, as stretches."""
 
@@ -272,7 +284,7 @@ def _compare(parts: int):
             found["start"] += offset[repeated]
             found["count"] = 1
             out.append(found)
-        found = np.concatenate(out)
+        found = _joined(np.concatenate(out))
         return _dealt(found, found["row"] % parts, "repeat")
 
     return compare
