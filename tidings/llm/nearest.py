@@ -184,7 +184,7 @@ def nearest_neighbours(
     vector: str = "embedding",
     list_size: int = 1000,
     stored_ratio: float = 1.05,
-    searched_ratio: float = 1.06,
+    searched_ratio: float = 1.1,
     copies: int = 4,
 ) -> DataFrame:
     """Each query's ``k`` nearest other rows of ``vectors``: ``query_id, rank, vec_id, score``.

@@ -40,6 +40,7 @@ BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 NO_ID = np.iinfo(np.int64).max
 
 STRETCH = np.dtype([("mark", "<u8"), ("content", "<u4"), ("row", "<i8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])
+PLACE = np.dtype([("row", "<i8"), ("start", "<i8"), ("count", "<i4")])  # strings to remove
 CHUNK = "part int, kind string, body binary"
 
 
@@ -134,6 +135,13 @@ def _gathered(bodies: pd.Series, dtype: np.dtype) -> np.ndarray:
     return np.concatenate(tables)
 
 
+def _places(table: np.ndarray) -> np.ndarray:
+    places = np.empty(len(table), PLACE)
+    for f in PLACE.names:
+        places[f] = table[f]
+    return places
+
+
 def _groups(table: np.ndarray, keys: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that brings equal ``keys`` together, the groups' starts in it, and the group
     of each place."""
@@ -176,7 +184,7 @@ def _find_stretches(parts: int):
             table = np.concatenate(found)
             known = _repeats(table)
             yield _dealt(table[~known], (table["mark"][~known] % np.uint64(parts)).astype(np.int64), "open")
-            yield _dealt(table[known], table["row"][known] % parts, "repeat")
+            yield _dealt(_places(table[known]), table["row"][known] % parts, "repeat")
 
     return find
 
@@ -185,10 +193,10 @@ def _settle(parts: int):
     """Per part of marks: stretches that repeat a smaller document, and those to compare."""
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        known = _gathered(rows["body"][rows["kind"] == "repeat"], STRETCH)
+        known = _gathered(rows["body"][rows["kind"] == "repeat"], PLACE)
         table = _gathered(rows["body"][rows["kind"] == "open"], STRETCH)
         repeats = _repeats(table)
-        known = np.concatenate([known, table[repeats]])
+        known = np.concatenate([known, _places(table[repeats])])
         left = table[~repeats]
         mixed = np.zeros(len(left), bool)
         if len(left):
@@ -284,7 +292,7 @@ def _compare(parts: int):
             found["start"] += offset[repeated]
             found["count"] = 1
             out.append(found)
-        found = _joined(np.concatenate(out))
+        found = _places(_joined(np.concatenate(out)))
         return _dealt(found, found["row"] % parts, "repeat")
 
     return compare
@@ -292,7 +300,7 @@ def _compare(parts: int):
 
 def _remove(docs: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
     """Documents without their repeated strings."""
-    table = _gathered(chunks["body"], STRETCH)
+    table = _gathered(chunks["body"], PLACE)
     order = np.argsort(table["row"], kind="stable")
     rows, starts = table["row"][order], table["start"][order]
     ends = starts + table["count"][order] + LENGTH - 1
