@@ -8,12 +8,16 @@ whole text; the ids are the same.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import struct
 
 # Distinct words remembered per task; the memory is cleared when it is full.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 150_000
+
+# How this kind of tokenizer splits a text before merging.
+SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -23,6 +27,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _rank_encoder(path: str):
+    """A faster encoder for single words, from a rank file of the same vocabulary."""
+    import tiktoken
+
+    with open(path) as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
+    return tiktoken.Encoding("words", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={})
+
+
 class ByteLevelEncoder:
     """Token ids of a byte-level BPE tokenizer (``tokenizers`` JSON file) as
     little-endian unsigned 32-bit integers.
@@ -36,12 +49,17 @@ class ByteLevelEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        ranks = os.path.splitext(path)[0] + ".tiktoken"
+        self.words = _rank_encoder(ranks) if os.path.exists(ranks) else None
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes | None] = {}
         self.uneven: dict[str, bytes] = {}
 
     def _pack(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        if self.words and "<|" not in text:  # else it may hold a special token
+            ids = self.words.encode_ordinary(text)
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _joined(self, words: list[str], known: dict, regular: bool) -> bytes | None:
