@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -21,7 +22,7 @@ def test_one_sgd_step_uses_the_new_reader_vector(spark):
     # Store the start vectors as a finished pass 0, so the run resumes from them.
     start.select("side", "id", "features", F.lit(None).cast("double").alias("sse"), F.lit(None).cast("long").alias("pairs")).write.mode(
         "overwrite"
-    ).parquet(f"{work}/pass=0")
+    ).parquet(f"{work}/{mf.run_name(pairs, 2, 0.1, 0.2, 1, 1)}/pass=0")
     factors, errors = mf.sgd_factors(pairs, work, n_factors=2, n_iterations=2, blocks=1)
     got = {r.side: r.features for r in factors.collect()}
     # pass 0 was taken as done, so one more pass ran from the given vectors
@@ -58,6 +59,23 @@ def test_sgd_resumes_after_last_finished_pass(spark, sf001):
     assert sorted(r["pass"] for r in errors.collect()) == [0, 1, 2]
 
 
+def test_other_pairs_in_the_same_folder_are_trained_anew(spark):
+    work = tempfile.mkdtemp(prefix="sgd-")
+    for reader in (1, 2):
+        pairs = spark.createDataFrame([(reader, 9)], "user_id bigint, article_id bigint")
+        factors, _ = mf.sgd_factors(pairs, work, n_factors=2, n_iterations=1)
+        assert [r.id for r in factors.where("side = 'user'").collect()] == [reader]
+
+
+def test_half_written_pass_is_repeated(spark):
+    work = tempfile.mkdtemp(prefix="sgd-")
+    pairs = spark.createDataFrame([(1, 9)], "user_id bigint, article_id bigint")
+    broken = f"{work}/{mf.run_name(pairs, 2, 0.1, 0.2, 1, 1)}/pass=0/_temporary/0"
+    os.makedirs(broken)
+    factors, errors = mf.sgd_factors(pairs, work, n_factors=2, n_iterations=1)
+    assert factors.count() == 2 and errors.count() == 1
+
+
 def test_als_fits_observed_pairs(spark, sf001):
     inputs = Inputs(spark, sf001)
     pairs = plans.pairs_for(inputs, inputs.cohort())

@@ -16,6 +16,7 @@ observed pairs only (every rating is 1; no biases, no negatives). Two solvers:
 
 from __future__ import annotations
 
+import hashlib
 import math
 import sys
 
@@ -26,7 +27,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tidings.functions import sigmoid
 from tidings.operators.blocks import blocked_top_n, dense_rows
@@ -118,19 +118,25 @@ def _sgd_block(learning_rate: float, regularization: float):
     return update
 
 
-def default_blocks(n_pairs: int, parallelism: int, pairs_per_task: int = 50_000) -> int:
-    """Enough blocks that one task of a sub-step holds about ``pairs_per_task``
-    pairs, but no more than the cluster runs at once."""
-    return max(1, min(parallelism, math.ceil(math.sqrt(n_pairs / pairs_per_task))))
+def default_blocks(n_pairs: int, pairs_per_task: int = 50_000) -> int:
+    """Enough blocks that one task of a sub-step holds about ``pairs_per_task`` pairs. The
+    number follows the data alone, so that any cluster visits the pairs in the same order."""
+    return max(1, math.ceil(math.sqrt(n_pairs / pairs_per_task)))
 
 
 def _read_pass(spark, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(FACTOR_SCHEMA).parquet(path)
-        df.limit(1).collect()
-        return df
-    except AnalysisException:
+    """A pass that was written to its end, else None."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
         return None
+    return spark.read.schema(FACTOR_SCHEMA).parquet(path)
+
+
+def run_name(pairs: DataFrame, *settings) -> str:
+    """Differs when the pairs or the settings do."""
+    part = F.pmod(F.xxhash64("user_id", "article_id"), F.lit(2**31))
+    rows, total = pairs.agg(F.count("*"), F.sum(part)).first()
+    return hashlib.sha256(repr((rows, total, settings)).encode()).hexdigest()[:16]
 
 
 def sgd_factors(
@@ -146,15 +152,16 @@ def sgd_factors(
     """Train by stratified block SGD; returns ``(factors, errors)``.
 
     ``factors`` is ``(side, id, features)``; ``errors`` is ``(pass, mse)`` with the
-    mean of the squared errors taken before each update. Pass ``p`` is written to
-    ``work_dir/pass=p``; a rerun with the same ``work_dir`` continues after the
-    last pass found there.
+    mean of the squared errors taken before each update. Passes are written below
+    ``work_dir``, in a folder named for the pairs and settings; a rerun with the same
+    ones continues after the last finished pass.
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
     pairs = pairs.select("user_id", "article_id").checkpoint()
     if blocks is None:
-        blocks = default_blocks(pairs.count(), spark.sparkContext.defaultParallelism)
+        blocks = default_blocks(pairs.count())
+    work_dir = f"{work_dir}/{run_name(pairs, n_factors, learning_rate, regularization, seed, int(blocks))}"
     b = F.lit(int(blocks))
     keyed_pairs = pairs.select(
         "user_id",
