@@ -13,8 +13,9 @@ import os
 import re
 import struct
 
-# Distinct words remembered per task; the memory is cleared when it is full.
-WORDS_KEPT = 150_000
+# Distinct words remembered per task. Frequent words come early, so those that a full
+# memory no longer takes are mostly seen once.
+WORDS_KEPT = 200_000
 
 # How this kind of tokenizer splits a text before merging.
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +52,6 @@ class ByteLevelEncoder:
         self.tokenizer.no_padding()
         ranks = os.path.splitext(path)[0] + ".tiktoken"
         self.words = _rank_encoder(ranks) if os.path.exists(ranks) else None
-        self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes | None] = {}
         self.uneven: dict[str, bytes] = {}
 
@@ -63,25 +63,25 @@ class ByteLevelEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _joined(self, words: list[str], known: dict, regular: bool) -> bytes | None:
-        head = self.first.get(words[0])
-        if head is None:
-            head = self.first[words[0]] = self._pack(words[0])
+        head = self._pack(words[0])
         try:
             rest = [known[w] for w in words[1:]]
         except KeyError:
+            rest = []
             for w in words[1:]:
-                if w not in known:
-                    bad = regular and (not w or w[0].isspace() or w[-1].isspace())
-                    known[w] = None if bad else self._pack(" " + w)
-            rest = [known[w] for w in words[1:]]
+                if w in known:
+                    rest.append(known[w])
+                    continue
+                bad = regular and (not w or w[0].isspace() or w[-1].isspace())
+                rest.append(None if bad else self._pack(" " + w))
+                if len(known) < WORDS_KEPT:
+                    known[w] = rest[-1]
         try:
             return head + b"".join(rest)
         except TypeError:  # white space next to a space
             return None
 
     def ids(self, text: str) -> bytes:
-        if len(self.first) + len(self.later) + len(self.uneven) > WORDS_KEPT:
-            self.first, self.later, self.uneven = {}, {}, {}
         words = text.split(" ")
         if not words[0] or not words[0][-1].isspace():
             packed = self._joined(words, self.later, True)
