@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.session import materialize
@@ -229,16 +229,11 @@ def nearest_neighbours(
         .applyInPandas(_nearest_in_list(k), "query_id bigint, ids array<bigint>, scores array<double>")
     )
     # At most k rows per list searched; copies of a vector in several lists count once.
-    pairs = F.arrays_zip(F.transform("scores", lambda s: -s).alias("away"), F.col("ids").alias("id"))
-    best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(pairs)))), 1, k)
-    return (
-        found.groupBy("query_id")
-        .agg(best.alias("best"))
-        .select("query_id", F.posexplode("best").alias("place", "one"))
-        .select(
-            "query_id",
-            (F.col("place") + 1).alias("rank"),
-            F.col("one.id").alias("vec_id"),
-            (-F.col("one.away")).alias("score"),
-        )
+    once = (
+        found.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("one"))
+        .repartition("query_id")
+        .groupBy("query_id", F.col("one.ids").alias("vec_id"))
+        .agg(F.max("one.scores").alias("score"))
     )
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return once.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
