@@ -17,14 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.session import materialize
 
 SAMPLE = 40_000  # vectors that centroids are fitted on, at most
 CENTROIDS = 4096  # at most; they are sent to every task
-BLOCK = 4096  # vectors of one list scored together; larger lists are split
+BLOCK = 8192  # vectors of one list scored together; larger lists are split
 
 
 class CentroidGraph:
@@ -184,7 +184,7 @@ def nearest_neighbours(
     vector: str = "embedding",
     list_size: int = 1000,
     stored_ratio: float = 1.05,
-    searched_ratio: float = 1.1,
+    searched_ratio: float = 1.07,
     copies: int = 4,
 ) -> DataFrame:
     """Each query's ``k`` nearest other rows of ``vectors``: ``query_id, rank, vec_id, score``.
@@ -229,11 +229,17 @@ def nearest_neighbours(
         .applyInPandas(_nearest_in_list(k), "query_id bigint, ids array<bigint>, scores array<double>")
     )
     # At most k rows per list searched; copies of a vector in several lists count once.
-    once = (
-        found.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("one"))
-        .repartition("query_id")
-        .groupBy("query_id", F.col("one.ids").alias("vec_id"))
-        .agg(F.max("one.scores").alias("score"))
+    # Each has at most ``copies`` of them, with equal scores.
+    pairs = F.arrays_zip(F.transform("scores", lambda s: -s).alias("away"), F.col("ids").alias("id"))
+    first = F.slice(F.array_sort(F.flatten(F.collect_list(pairs))), 1, k * copies)
+    return (
+        found.groupBy("query_id")
+        .agg(first.alias("first"))
+        .select("query_id", F.posexplode(F.slice(F.array_distinct("first"), 1, k)).alias("place", "one"))
+        .select(
+            "query_id",
+            (F.col("place") + 1).alias("rank"),
+            F.col("one.id").alias("vec_id"),
+            (-F.col("one.away")).alias("score"),
+        )
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return once.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
