@@ -1,8 +1,8 @@
 """Article text features: normalised text, tokens, vocabulary, counts and TF-IDF.
 
 Everything runs as built-in expressions (regex, higher-order array functions)
-and aggregates; the only broadcasts are the stop-word list and the vocabulary,
-both bounded by configuration (``n_features`` terms), never by the data.
+and aggregates; the only broadcasts are the stop-word list, behind a check of its
+size, and the vocabulary, bounded by ``n_features``.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions import normalised_text, tokens_of
+from tidings.operators.joins import broadcast_if_small
 
-# The stop list is shipped to every task inside the plan; refuse absurd sizes.
-MAX_STOP_WORDS = 100_000
+# Stop lists up to this number of words are sent to every task; longer ones are shuffled.
+BROADCAST_STOP_WORDS = 100_000
 
 
 def article_text(catalog: DataFrame) -> DataFrame:
@@ -21,21 +22,12 @@ def article_text(catalog: DataFrame) -> DataFrame:
     return catalog.select("article_id", normalised_text().alias("text"))
 
 
-def checked_stop_words(stop_words: DataFrame) -> DataFrame:
-    """Distinct stop words, refused beyond ``MAX_STOP_WORDS`` so broadcasting them is safe."""
-    words = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
-    size = words.count()
-    if size > MAX_STOP_WORDS:
-        raise ValueError(f"stop list has {size} words; at most {MAX_STOP_WORDS} are supported")
-    return words
-
-
 def token_rows(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(article_id, pos, term)``: one row per token, stop words removed.
 
-    Removal is a broadcast hash anti-join, so each token costs one lookup
-    whatever the size of the stop list."""
-    words = F.broadcast(checked_stop_words(stop_words).withColumnRenamed("word", "term"))
+    Removal is an anti-join: with a usual stop list each token costs one lookup."""
+    words = stop_words.select(F.col("word").alias("term")).where(F.col("term").isNotNull()).distinct()
+    words = broadcast_if_small(words, BROADCAST_STOP_WORDS)
     return (
         texts.select("article_id", F.posexplode(tokens_of(F.col("text"))).alias("pos", "term"))
         .join(words, "term", "left_anti")

@@ -64,5 +64,10 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def write_metrics(row: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    """Write an evaluation's metrics as one file and return the written table."""
+    return write_table(row, output_path(row.sparkSession, name, output_dir), partitions=1)
+
+
 def output_path(spark: SparkSession, name: str, output_dir: str | None) -> str:
     return output_dir if output_dir else work_path(spark, name)

@@ -20,7 +20,7 @@ from tidings.operators import topics as tp
 from tidings.operators.blocks import blocked_top_n, dense_rows
 from tidings.operators.ranking import recommendation_lists
 from tidings.plans.basics import content_corpus_ids
-from tidings.plans.common import AS_OF, Inputs, output_path, write_table
+from tidings.plans.common import AS_OF, Inputs, output_path, write_metrics, write_table
 from tidings.session import materialize, spread, work_path
 
 TEXT_COLUMNS = ["title", "subtitle", "body", "category_str", "published_time"]
@@ -148,11 +148,11 @@ def recommend_tfidf_job(
     return write_table(recs, output_path(spark, "recommend_tfidf_job", output_dir))
 
 
-def evaluate_bow(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Metrics row of method ``bow`` (TF-IDF) for the evaluation cohort."""
+def evaluate_bow(spark: SparkSession, data_dir: str, n: int = 10, as_of=AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Metrics row of method ``bow`` (TF-IDF) for the evaluation cohort, written."""
     inputs = Inputs(spark, data_dir)
-    recs = recommendation_lists(tfidf_ranking(inputs, inputs.cohort(), n))
-    return ev.evaluate_lists(recs, inputs.history_valid, "bow")
+    recs = recommendation_lists(tfidf_ranking(inputs, inputs.cohort(), n, as_of))
+    return write_metrics(ev.evaluate_lists(recs, inputs.history_valid, "bow"), "evaluate_bow", output_dir)
 
 
 def _fit_topics(model: TextModel, n_topics: int, n_iterations: int, seed: int, model_dir: str | None):
@@ -218,16 +218,21 @@ def recommend_lda_job(
     n: int = 10,
     n_topics: int = 57,
     model_dir: str | None = None,
+    as_of=AS_OF,
+    days: float = 15,
 ) -> DataFrame:
     """Write topic-model lists for every validation reader (the model is saved too)."""
     inputs = Inputs(spark, data_dir)
     path = output_path(spark, "recommend_lda_job", output_dir)
-    ranked = lda_ranking(inputs, inputs.valid_users(), n, n_topics=n_topics, model_dir=model_dir or f"{path}_model")
+    model_dir = model_dir or f"{path}_model"
+    ranked = lda_ranking(inputs, inputs.valid_users(), n, as_of, days, n_topics=n_topics, model_dir=model_dir)
     return write_table(recommendation_lists(ranked), path)
 
 
-def evaluate_lda(spark: SparkSession, data_dir: str, n: int = 10, n_topics: int = 57) -> DataFrame:
-    """Metrics row of method ``lda`` for the evaluation cohort."""
+def evaluate_lda(
+    spark: SparkSession, data_dir: str, n: int = 10, n_topics: int = 57, as_of=AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Metrics row of method ``lda`` for the evaluation cohort, written."""
     inputs = Inputs(spark, data_dir)
-    recs = recommendation_lists(lda_ranking(inputs, inputs.cohort(), n, n_topics=n_topics))
-    return ev.evaluate_lists(recs, inputs.history_valid, "lda")
+    recs = recommendation_lists(lda_ranking(inputs, inputs.cohort(), n, as_of, n_topics=n_topics))
+    return write_metrics(ev.evaluate_lists(recs, inputs.history_valid, "lda"), "evaluate_lda", output_dir)

@@ -9,7 +9,7 @@ from tidings.operators import evaluation as ev
 from tidings.operators import neighbors as nb
 from tidings.operators.interactions import distinct_users, interaction_matrix
 from tidings.operators.ranking import recommendation_lists
-from tidings.plans.common import Inputs, output_path, write_table
+from tidings.plans.common import Inputs, output_path, write_metrics, write_table
 
 THRESHOLD = 0.2
 NEIGHBOURS = 10
@@ -113,11 +113,18 @@ def recommend_knn_job(
     return write_table(recs, output_path(spark, "recommend_knn_job", output_dir))
 
 
-def evaluate_knn(spark: SparkSession, data_dir: str, n: int = 10, threshold: float = THRESHOLD, k: int = NEIGHBOURS) -> DataFrame:
-    """Metrics row of method ``knn`` for the evaluation cohort."""
+def evaluate_knn(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 10,
+    threshold: float = THRESHOLD,
+    k: int = NEIGHBOURS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Metrics row of method ``knn`` for the evaluation cohort, written."""
     inputs = Inputs(spark, data_dir)
     recs = knn_lists(inputs, inputs.cohort(), n, threshold, k)
-    return ev.evaluate_lists(recs, inputs.history_valid, "knn")
+    return write_metrics(ev.evaluate_lists(recs, inputs.history_valid, "knn"), "evaluate_knn", output_dir)
 
 
 def neighbour_ranking(inputs: Inputs, users: DataFrame, n: int, threshold: float = THRESHOLD, k: int = NEIGHBOURS) -> DataFrame:

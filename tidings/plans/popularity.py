@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidings.operators import evaluation as ev
 from tidings.operators import popularity as pop
 from tidings.operators.interactions import sample_users as draw_users
-from tidings.plans.common import AS_OF, Inputs, output_path, write_table
+from tidings.plans.common import AS_OF, Inputs, output_path, write_metrics, write_table
 
 POOL_COLUMNS = ["title", "published_time", "total_pageviews", "total_read_time"]
 
@@ -79,10 +79,12 @@ def mean_ndcg(spark: SparkSession, data_dir: str, as_of=AS_OF, days: float = 30,
     return ev.mean_ndcg(recs, truth)
 
 
-def evaluate_popular(spark: SparkSession, data_dir: str, as_of=AS_OF, days: float = 30, n: int = 10) -> DataFrame:
-    """Metrics row of method ``bas``: the 30-day popularity list for the cohort."""
+def evaluate_popular(
+    spark: SparkSession, data_dir: str, as_of=AS_OF, days: float = 30, n: int = 10, output_dir: str | None = None
+) -> DataFrame:
+    """Metrics row of method ``bas``, written: the 30-day popularity list for the cohort."""
     recs, truth = _cohort_lists(spark, data_dir, as_of, days, n)
-    return ev.evaluate_lists(recs, truth, "bas")
+    return write_metrics(ev.evaluate_lists(recs, truth, "bas"), "evaluate_popular", output_dir)
 
 
 def evaluate_popular_sample(
