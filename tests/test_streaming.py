@@ -37,12 +37,12 @@ def test_resume_gives_the_whole_table_result(spark, sf001, job):
 
     def run():
         if job == "stream_interaction_matrix":
-            clicks.run_interaction_matrix(spark, incoming, root)
+            clicks.run_interaction_matrix(spark, incoming, root, files_per_batch=1)
             return clicks.read_interaction_matrix(spark, root)
         if job == "stream_daily_clicks":
-            clicks.run_daily_clicks(spark, incoming, root)
+            clicks.run_daily_clicks(spark, incoming, root, files_per_batch=1)
             return clicks.read_daily_clicks(spark, root)
-        clicks.run_orphan_clicks(spark, incoming, catalog, root)
+        clicks.run_orphan_clicks(spark, incoming, catalog, root, files_per_batch=1)
         return clicks.read_orphan_clicks(spark, root)
 
     for path in files[:2]:

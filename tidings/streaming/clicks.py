@@ -31,13 +31,13 @@ STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def impression_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The impression log as a stream of Parquet files, read in arrival order."""
-    return (
-        spark.readStream.schema(BEHAVIORS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def impression_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The impression log as a stream of Parquet files, read in arrival order: all that
+    wait at once, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(BEHAVIORS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def unique_impressions(stream: DataFrame) -> DataFrame:
@@ -134,9 +134,11 @@ def orphan_branches(stream: DataFrame, catalog_ids: DataFrame) -> dict[str, Data
     return {"totals": totals, "users": readers}
 
 
-def run_interaction_matrix(spark: SparkSession, source: str, root: str, available_now: bool = True):
+def run_interaction_matrix(
+    spark: SparkSession, source: str, root: str, available_now: bool = True, files_per_batch: int | None = None
+):
     """Maintain ``(user_id, article_id, first_clicked, impressions)`` under ``root``."""
-    return _run(spark, interaction_branches(impression_stream(spark, source)), root, available_now)
+    return _run(spark, interaction_branches(impression_stream(spark, source, files_per_batch)), root, available_now)
 
 
 def read_interaction_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -146,9 +148,11 @@ def read_interaction_matrix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_daily_clicks(spark: SparkSession, source: str, root: str, available_now: bool = True):
+def run_daily_clicks(
+    spark: SparkSession, source: str, root: str, available_now: bool = True, files_per_batch: int | None = None
+):
     """Maintain per-day impressions, readers and clicks under ``root``."""
-    return _run(spark, daily_branches(impression_stream(spark, source)), root, available_now)
+    return _run(spark, daily_branches(impression_stream(spark, source, files_per_batch)), root, available_now)
 
 
 def read_daily_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -160,10 +164,15 @@ def read_daily_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_orphan_clicks(
-    spark: SparkSession, source: str, catalog_ids: DataFrame, root: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    catalog_ids: DataFrame,
+    root: str,
+    available_now: bool = True,
+    files_per_batch: int | None = None,
 ):
     """Maintain per unknown id: clicks, readers and first sighting, under ``root``."""
-    return _run(spark, orphan_branches(impression_stream(spark, source), catalog_ids), root, available_now)
+    return _run(spark, orphan_branches(impression_stream(spark, source, files_per_batch), catalog_ids), root, available_now)
 
 
 def read_orphan_clicks(spark: SparkSession, root: str) -> DataFrame:
