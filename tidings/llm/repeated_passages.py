@@ -32,6 +32,7 @@ from tidings.session import materialize
 LENGTH = 50
 SHORT = 20  # bytes of the short strings whose hashes mark a longer one
 SLICE = 1 << 20  # bytes handled at once
+TOGETHER = 1 << 22  # characters of text whose stretches a task holds at once, about
 SHARD = 1 << 21  # bytes in one suffix array, about
 PART = 16_000_000  # bytes of text whose stretches or rows meet in one group, about
 
@@ -167,7 +168,7 @@ def _repeats(table: np.ndarray) -> np.ndarray:
 def _find_stretches(parts: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cutter = Stretches()
-        for batch in batches:
+        for batch in (some for b in batches for _, some in b.groupby(b["text"].str.len().cumsum() // TOGETHER)):
             ids, keys = batch["doc"].to_numpy(), batch["row"].to_numpy()
             found = []
             for rows, offsets, data, ends in _slices([t.encode() for t in batch["text"]]):
@@ -177,8 +178,6 @@ def _find_stretches(parts: int):
                 table["mark"], table["content"], table["count"] = mark, content, count
                 table["row"], table["doc"], table["start"] = keys[row], ids[row], start + offsets[text]
                 found.append(table)
-            if not found:
-                continue
             # What a document here repeats from another one here needs no meeting: so a
             # passage in very many documents sends one stretch per batch to its mark.
             table = np.concatenate(found)
