@@ -40,8 +40,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 NO_ID = np.iinfo(np.int64).max
 
-STRETCH = np.dtype([("mark", "<u8"), ("content", "<u4"), ("row", "<i8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])
-PLACE = np.dtype([("row", "<i8"), ("start", "<i8"), ("count", "<i4")])  # strings to remove
+STRETCH = np.dtype([("mark", "<u8"), ("content", "<u4"), ("row", "<u4"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])
+PLACE = np.dtype([("row", "<u4"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])  # strings to remove
 CHUNK = "part int, kind string, body binary"
 
 
@@ -50,6 +50,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _row_keys(doc: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """One number for a document's id and the hash that tells rows of equal id apart."""
+    return _mixed(doc.astype(np.uint64)) ^ row.astype(np.uint64)
+
+
 class Stretches:
     """Cuts byte strings into stretches of equally marked strings."""
 
@@ -215,13 +220,13 @@ def _cut_out(parts: int):
 
     def cut(docs: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
         table = _gathered(chunks["body"], STRETCH)
-        texts = {r: t.encode() for r, t in zip(docs["row"], docs["text"])}
+        texts = {(d, r): t.encode() for d, r, t in zip(docs["doc"], docs["row"], docs["text"])}
         part = (table["mark"] % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         table, part, out = table[order], part[order], []
         for block in np.split(table, np.flatnonzero(np.diff(part)) + 1) if len(table) else []:
-            places = zip(block["row"].tolist(), block["start"].tolist(), block["count"].tolist())
-            data = b"".join(texts[r][s : s + c + LENGTH - 1] for r, s, c in places)
+            places = zip(*(block[f].tolist() for f in ("doc", "row", "start", "count")))
+            data = b"".join(texts[d, r][s : s + c + LENGTH - 1] for d, r, s, c in places)
             out.append((int(block["mark"][0] % np.uint64(parts)), block.tobytes(), data))
         return pd.DataFrame(out, columns=["part", "body", "data"])
 
@@ -254,9 +259,11 @@ def _sorted_strings(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, ..
 
 def _joined(found: np.ndarray) -> np.ndarray:
     """Single strings as stretches: those that start one after another become one."""
-    found = found[np.lexsort((found["start"], found["row"]))]
+    found = found[np.lexsort((found["start"], found["row"], found["doc"]))]
     new = np.ones(len(found), bool)
-    new[1:] = (found["row"][1:] != found["row"][:-1]) | (found["start"][1:] != found["start"][:-1] + 1)
+    new[1:] = found["start"][1:] != found["start"][:-1] + 1
+    for f in ("doc", "row"):
+        new[1:] |= found[f][1:] != found[f][:-1]
     heads = np.flatnonzero(new)
     counts = np.diff(heads, append=len(found))
     found = found[heads]
@@ -300,10 +307,12 @@ def _compare(parts: int):
 def _remove(docs: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
     """Documents without their repeated strings."""
     table = _gathered(chunks["body"], PLACE)
-    order = np.argsort(table["row"], kind="stable")
-    rows, starts = table["row"][order], table["start"][order]
+    keys = _row_keys(table["doc"], table["row"])
+    order = np.argsort(keys, kind="stable")
+    rows, starts = keys[order], table["start"][order]
     ends = starts + table["count"][order] + LENGTH - 1
-    lows, highs = (np.searchsorted(rows, docs["row"].to_numpy(), side=s).tolist() for s in ("left", "right"))
+    wanted = _row_keys(docs["doc"].to_numpy(), docs["row"].to_numpy())
+    lows, highs = (np.searchsorted(rows, wanted, side=s).tolist() for s in ("left", "right"))
     out = []
     for low, high, doc_id, text in zip(lows, highs, docs["doc_id"], docs["text"]):
         data = text.encode()
@@ -327,15 +336,16 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
     remaining bytes."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
-    # Rows that agree in id and text share their findings.
-    rows = rows.withColumn("row", F.abs(F.xxhash64("doc", "text")))
+    # Rows that agree in id and text share their findings. The id and a short hash name a
+    # row: ids compress, hashes don't.
+    rows = rows.withColumn("row", F.xxhash64("doc", "text").bitwiseAND(2**32 - 1))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, size // PART)
 
     met = rows.select("row", "doc", "text").mapInPandas(_find_stretches(parts), CHUNK)
     settled = materialize(met.groupBy("part").applyInPandas(_settle(parts), CHUNK))
     # Both joins with the texts group them alike, so that Spark moves them once.
-    texts = rows.select("row", "doc_id", "text", F.pmod("row", F.lit(parts)).cast("int").alias("part")).groupBy("part")
+    texts = rows.select("row", "doc", "doc_id", "text", F.pmod("row", F.lit(parts)).cast("int").alias("part")).groupBy("part")
     unclear = texts.cogroup(settled.filter("kind = 'unclear'").groupBy("part")).applyInPandas(
         _cut_out(parts), "part int, body binary, data binary"
     )
