@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["articles", "behaviors", "history_train", "history_valid", "stop_words"]
+TABLES = ["articles", "behaviors", "behaviors_valid", "history_train", "history_valid", "stop_words"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
@@ -54,6 +54,11 @@ def normalised(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _same(a, b) -> bool:
+    """Equal, or doubles that a different order of summing rounded to neighbouring values."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=0, abs_tol=1.5e-6))
+
+
 def assert_same(spark_df, data_dir: str, sql: str) -> int:
     """Assert equal row multisets (doubles to 6 places); return the row count."""
     got = spark_df.toPandas()
@@ -63,5 +68,5 @@ def assert_same(spark_df, data_dir: str, sql: str) -> int:
     left, right = normalised(got, columns), normalised(want, columns)
     assert len(left) == len(right), (len(left), len(right))
     for a, b in zip(left, right):
-        assert a == b, (a, b)
+        assert a == b or all(map(_same, a, b)), (a, b)
     return len(left)

@@ -12,7 +12,7 @@ import pytest
 from tests.oracle import assert_same
 from tidings.plans import sql as reference_sql
 
-PLAN_MODULES = ["basics", "popularity", "profiles", "neighbors", "content", "hybrid", "factorization", "load"]
+PLAN_MODULES = ["basics", "popularity", "profiles", "neighbors", "content", "hybrid", "factorization", "load", "engagement"]
 
 
 def find_query(name: str):

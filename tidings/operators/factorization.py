@@ -24,13 +24,13 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidings.functions import sigmoid
 from tidings.operators.blocks import blocked_top_n, dense_rows
-from tidings.session import checkpoint_root
+from tidings.session import checkpoint_root, materialize
 
 # The Arrow batch functions below run in executor Python workers, which need
 # not have this package installed: ship them by value with the task.
@@ -52,25 +52,56 @@ def training_pairs(clicks: DataFrame) -> DataFrame:
     return clicks.select("user_id", "article_id").distinct().withColumn("rating", F.lit(1.0))
 
 
+def dense_numbers(ids: DataFrame) -> DataFrame:
+    """``id, number``: the distinct ids numbered 0, 1, … in ascending order.
+
+    Spark sorts the ids in parts; each part's numbers start where the one before it
+    ends. Only the parts' sizes, one row each, are summed in one place."""
+    local = F.monotonically_increasing_id()
+    rows = materialize(ids.distinct().sort("id").select("id", local.alias("place")))
+    part = F.shiftright("place", 33)
+    sizes = rows.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("begin"))
+    return rows.withColumn("part", part).join(F.broadcast(begins), "part").select(
+        "id", (F.col("begin") + F.col("place").bitwiseAND(2**33 - 1)).cast("int").alias("number")
+    )
+
+
 def als_factors(
     pairs: DataFrame, n_factors: int = 20, n_iterations: int = 10, regularization: float = 0.2, seed: int = 1
 ) -> DataFrame:
-    """``(side, id, features)`` from MLlib ALS (ids must fit in 32 bits)."""
+    """``(side, id, features)`` from MLlib ALS.
+
+    ALS takes ids of 32 bits only, so readers and articles are numbered for it."""
+    pairs = materialize(pairs)
+    readers = dense_numbers(pairs.select(F.col("user_id").alias("id")))
+    articles = dense_numbers(pairs.select(F.col("article_id").alias("id")))
+    numbered = (
+        pairs.join(readers.toDF("user_id", "reader"), "user_id")
+        .join(articles.toDF("article_id", "article"), "article_id")
+        .select("reader", "article", "rating")
+    )
     als = ALS(
         rank=n_factors,
         maxIter=n_iterations,
         regParam=regularization,
         implicitPrefs=False,
-        userCol="user_id",
-        itemCol="article_id",
+        userCol="reader",
+        itemCol="article",
         ratingCol="rating",
         seed=seed,
         coldStartStrategy="drop",
     )
-    model = als.fit(pairs)
-    users = model.userFactors.select(F.lit("user").alias("side"), F.col("id").cast("long"), "features")
-    items = model.itemFactors.select(F.lit("article").alias("side"), F.col("id").cast("long"), "features")
-    return users.unionByName(items).select("side", "id", F.col("features").cast("array<double>"))
+    model = als.fit(numbered)
+    sides = (("user", model.userFactors, readers), ("article", model.itemFactors, articles))
+    users, items = (
+        factors.select(F.col("id").alias("number"), F.col("features").cast("array<double>"))
+        .join(ids, "number")
+        .select(F.lit(side).alias("side"), "id", "features")
+        for side, factors, ids in sides
+    )
+    return users.unionByName(items)
 
 
 def initial_factors(pairs: DataFrame, n_factors: int = 20, seed: int = 1) -> DataFrame:

@@ -31,6 +31,10 @@ class Inputs:
     def behaviors(self) -> DataFrame:
         return tables.read_behaviors(self.spark, self.data_dir)
 
+    @property
+    def behaviors_valid(self) -> DataFrame:
+        return tables.read_behaviors_valid(self.spark, self.data_dir)
+
     @property
     def history_train(self) -> DataFrame:
         return tables.read_history_train(self.spark, self.data_dir)

@@ -155,8 +155,28 @@ def evaluate_bow(spark: SparkSession, data_dir: str, n: int = 10, as_of=AS_OF, o
     return write_metrics(ev.evaluate_lists(recs, inputs.history_valid, "bow"), "evaluate_bow", output_dir)
 
 
+def related_articles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 10, n_features: int = 1000
+) -> DataFrame:
+    """The read-next table: each catalogue article's ``n`` most similar others by TF-IDF.
+
+    Articles are scored against each other in blocks, as readers are against articles.
+    Articles without a word of the vocabulary have no neighbours and are none."""
+    model = catalogue_text_model(Inputs(spark, data_dir), n_features)
+    indexed = tfidf_of(model).join(F.broadcast(model.vocab), "term").select("article_id", "index", "weight")
+    items = materialize(tx.sparse_indexed(indexed, "article_id"))
+    # Both sides come from one table; aliases let Spark tell their columns apart.
+    own = {"user_id": F.col("article_id"), "indices": F.col("indices"), "values": F.col("values"), "seen": F.array("article_id")}
+    pages = items.select(*[c.alias(name) for name, c in own.items()])
+    related = blocked_top_n(pages, items, n_features, n).where(F.round("score", 9) > 0)
+    table = related.select(
+        F.col("user_id").alias("article_id"), "rank", F.col("article_id").alias("related_id"), F.col("score").alias("similarity")
+    )
+    return write_table(table, output_path(spark, "related_articles", output_dir))
+
+
 def _fit_topics(model: TextModel, n_topics: int, n_iterations: int, seed: int, model_dir: str | None):
-    vectors = materialize(spread(tp.count_vectors(model.tokens, model.vocab), "article_id"))
+    vectors = tp.settled(tp.count_vectors(model.tokens, model.vocab))
     lda = tp.fit_lda(vectors, n_topics, n_iterations, seed)
     if model_dir:
         lda.write().overwrite().save(model_dir)

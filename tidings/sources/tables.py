@@ -85,6 +85,11 @@ def read_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "behaviors")
 
 
+def read_behaviors_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions of the validation week."""
+    return spark.read.schema(BEHAVIORS_SCHEMA).parquet(table_path(data_dir, "behaviors_valid"))
+
+
 def read_history_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "history_train")
 
