@@ -52,6 +52,20 @@ def test_repeats_equal_brute_force(spark, monkeypatch):
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_different_stretches_under_one_mark_differ_in_content():
+    cutter, seen, total = repeated_passages.Stretches(), [], 0
+    numbers = np.random.default_rng(3).integers(0, 256, (400_000, 8), np.uint8)
+    head = np.frombuffer(b"All rights reserved by the owner of this page.", np.uint8)
+    texts = np.hstack([np.broadcast_to(head, (len(numbers), len(head))), np.unique(numbers, axis=0)])
+    for some in np.array_split(texts, 40):
+        begins = np.arange(len(some)) * texts.shape[1]
+        text, start, count, mark, content = cutter.of(some.ravel(), begins, begins + texts.shape[1])
+        whole = count == texts.shape[1] - 49  # the text is one stretch
+        seen.append(np.stack([mark[whole], content[whole]], 1))
+        total += whole.sum()
+    assert total > 200_000 and len(np.unique(np.concatenate(seen), axis=0)) == total
+
+
 def test_similar_texts_share_a_class_and_others_do_not(spark):
     rnd = random.Random(4)
     words = ["".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(500)]

@@ -6,7 +6,9 @@ with a smaller id. Comparing all strings would multiply the data, so:
 1. Each string is marked by the smallest hash among the short strings in it. Equal
    strings have equal marks, and neighbouring strings mostly share one, so that a text
    becomes a list of stretches, each with its mark and a hash of its content.
-2. Stretches meet by mark. Those with equal content are settled at once.
+2. Stretches meet by mark. Those with equal content are settled at once: their marks,
+   lengths and 64-bit content hashes agree, which different ones do by chance once in
+   2**64 pairs.
 3. Stretches with equal marks but different content may still share strings. Their
    bytes are sent to shards by mark; each shard sorts them in suffix arrays, and the
    arrays of a shard are merged by binary search.
@@ -40,7 +42,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 NO_ID = np.iinfo(np.int64).max
 
-STRETCH = np.dtype([("mark", "<u8"), ("content", "<u4"), ("row", "<u4"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])
+STRETCH = np.dtype([("mark", "<u8"), ("content", "<u8"), ("row", "<u4"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])
 PLACE = np.dtype([("row", "<u4"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])  # strings to remove
 CHUNK = "part int, kind string, body binary"
 
@@ -67,7 +69,7 @@ class Stretches:
         ``begins:ends`` in ``data``, at most ``SLICE + LENGTH`` bytes in all."""
         n = len(data)
         if n < LENGTH:
-            return tuple(np.zeros(0, t) for t in ("i8", "i8", "i8", "u8", "u4"))
+            return tuple(np.zeros(0, t) for t in ("i8", "i8", "i8", "u8", "u8"))
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((data + np.uint64(1)) * self.up[:n], out=sums[1:])
         low = _mixed((sums[SHORT:] - sums[:-SHORT]) * self.down[: n + 1 - SHORT])
@@ -89,7 +91,7 @@ class Stretches:
         stop = np.flatnonzero(valid & np.append(first[1:] | ~valid[1:], True)) + LENGTH
         content = _mixed((sums[stop] - sums[start]) * self.down[start])
         text = np.searchsorted(begins, start, side="right") - 1
-        return text, start - begins[text], stop - start - LENGTH + 1, low[start], (content >> np.uint64(32)).astype(np.uint32)
+        return text, start - begins[text], stop - start - LENGTH + 1, low[start], content
 
 
 def _slices(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -164,7 +166,7 @@ def _repeats(table: np.ndarray) -> np.ndarray:
     """For each stretch, whether a smaller document has one of equal content."""
     found = np.zeros(len(table), bool)
     if len(table):
-        order, starts, group = _groups(table, ["mark", "content"])
+        order, starts, group = _groups(table, ["mark", "content", "count"])
         docs = table["doc"][order]
         found[order] = docs > np.minimum.reduceat(docs, starts)[group]
     return found
