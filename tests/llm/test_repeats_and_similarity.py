@@ -52,6 +52,16 @@ def test_repeats_equal_brute_force(spark, monkeypatch):
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_keep_their_own_findings(spark):
+    # The lower halves of these rows' hashes are equal; the texts are made up.
+    passage = " Sign up for our weekly letter and never miss a story again."
+    texts = ["-" * (i % 60) + str(i) + passage for i in (70672, 259868)]
+    for same_id in (None, 9):
+        rows = [(1, passage), *((same_id, t) for t in texts)]
+        got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert sorted((r.doc_id or -1, *r[1:5]) for r in got) == brute_force_removal(rows)
+
+
 def test_different_stretches_under_one_mark_differ_in_content():
     cutter, seen, total = repeated_passages.Stretches(), [], 0
     numbers = np.random.default_rng(3).integers(0, 256, (400_000, 8), np.uint8)

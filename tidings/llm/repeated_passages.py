@@ -25,10 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.suffixes import common_prefixes, suffix_order
+from tidings.operators.joins import broadcast_if_small
 from tidings.session import materialize
 
 LENGTH = 50
@@ -41,9 +42,11 @@ PART = 16_000_000  # bytes of text whose stretches or rows meet in one group, ab
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 NO_ID = np.iinfo(np.int64).max
+PRIME, SPREAD = 2**31 - 1, 742_938_285  # deal rows to groups
+REPEATED_IDS = 1_000_000  # sent to every task, at most
 
-STRETCH = np.dtype([("mark", "<u8"), ("content", "<u8"), ("row", "<u4"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])
-PLACE = np.dtype([("row", "<u4"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])  # strings to remove
+STRETCH = np.dtype([("mark", "<u8"), ("content", "<u8"), ("row", "<i8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])
+PLACE = np.dtype([("row", "<i8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])  # strings to remove
 CHUNK = "part int, kind string, body binary"
 
 
@@ -52,9 +55,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _row_keys(doc: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """One number for a document's id and the hash that tells rows of equal id apart."""
-    return _mixed(doc.astype(np.uint64)) ^ row.astype(np.uint64)
+def _row_part(parts: int) -> Column:
+    """The group that a row belongs to, by its id and the hash that tells rows of equal id apart."""
+    both = F.pmod("doc", F.lit(PRIME)) + F.pmod("row", F.lit(PRIME))
+    return F.pmod(F.pmod(both * SPREAD, F.lit(PRIME)), F.lit(parts)).cast("int")
+
+
+def _row_parts(table: np.ndarray, parts: int) -> np.ndarray:
+    """:func:`_row_part` of each place in ``table``."""
+    return (table["doc"] % PRIME + table["row"] % PRIME) * SPREAD % PRIME % parts
 
 
 class Stretches:
@@ -190,7 +199,7 @@ def _find_stretches(parts: int):
             table = np.concatenate(found)
             known = _repeats(table)
             yield _dealt(table[~known], (table["mark"][~known] % np.uint64(parts)).astype(np.int64), "open")
-            yield _dealt(_places(table[known]), table["row"][known] % parts, "repeat")
+            yield _dealt(_places(table[known]), _row_parts(table[known], parts), "repeat")
 
     return find
 
@@ -211,7 +220,7 @@ def _settle(parts: int):
             mixed[order] = (np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts))[group]
         unclear = left[mixed]
         return pd.concat(
-            [_dealt(known, known["row"] % parts, "repeat"), _dealt(unclear, unclear["row"] % parts, "unclear")]
+            [_dealt(known, _row_parts(known, parts), "repeat"), _dealt(unclear, _row_parts(unclear, parts), "unclear")]
         )
 
     return settle
@@ -301,7 +310,7 @@ def _compare(parts: int):
             found["count"] = 1
             out.append(found)
         found = _places(_joined(np.concatenate(out)))
-        return _dealt(found, found["row"] % parts, "repeat")
+        return _dealt(found, _row_parts(found, parts), "repeat")
 
     return compare
 
@@ -309,14 +318,15 @@ def _compare(parts: int):
 def _remove(docs: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
     """Documents without their repeated strings."""
     table = _gathered(chunks["body"], PLACE)
-    keys = _row_keys(table["doc"], table["row"])
-    order = np.argsort(keys, kind="stable")
-    rows, starts = keys[order], table["start"][order]
+    order, heads, _ = _groups(table, ["doc", "row"])
+    starts = table["start"][order]
     ends = starts + table["count"][order] + LENGTH - 1
-    wanted = _row_keys(docs["doc"].to_numpy(), docs["row"].to_numpy())
-    lows, highs = (np.searchsorted(rows, wanted, side=s).tolist() for s in ("left", "right"))
+    first = table[order[heads]]
+    stops = np.append(heads[1:], len(table)).tolist()
+    spans_of = dict(zip(zip(first["doc"].tolist(), first["row"].tolist()), zip(heads.tolist(), stops)))
     out = []
-    for low, high, doc_id, text in zip(lows, highs, docs["doc_id"], docs["text"]):
+    for doc, row, doc_id, text in zip(docs["doc"], docs["row"], docs["doc_id"], docs["text"]):
+        low, high = spans_of.get((doc, row), (0, 0))
         data = text.encode()
         if low == high:
             out.append((doc_id, len(data), 0, 0, hashlib.sha256(data).hexdigest(), data))
@@ -338,16 +348,19 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
     remaining bytes."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
-    # Rows that agree in id and text share their findings. The id and a short hash name a
-    # row: ids compress, hashes don't.
-    rows = rows.withColumn("row", F.xxhash64("doc", "text").bitwiseAND(2**32 - 1))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # The id names a row, and where it is NULL or repeated also a hash of the text: ids
+    # compress, hashes don't. Rows that agree in id and text share their findings.
+    repeated = rows.filter(F.col("doc") != NO_ID).groupBy("doc").count().filter("count > 1")
+    repeated = broadcast_if_small(materialize(repeated.select("doc", F.lit(True).alias("again"))), REPEATED_IDS)
+    hashed = F.col("again").isNotNull() | (F.col("doc") == NO_ID)
+    rows = rows.join(repeated, "doc", "left").withColumn("row", F.when(hashed, F.xxhash64("doc", "text")).otherwise(0))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, size // PART)
 
     met = rows.select("row", "doc", "text").mapInPandas(_find_stretches(parts), CHUNK)
     settled = materialize(met.groupBy("part").applyInPandas(_settle(parts), CHUNK))
     # Both joins with the texts group them alike, so that Spark moves them once.
-    texts = rows.select("row", "doc", "doc_id", "text", F.pmod("row", F.lit(parts)).cast("int").alias("part")).groupBy("part")
+    texts = rows.select("row", "doc", "doc_id", "text", _row_part(parts).alias("part")).groupBy("part")
     unclear = texts.cogroup(settled.filter("kind = 'unclear'").groupBy("part")).applyInPandas(
         _cut_out(parts), "part int, body binary, data binary"
     )
