@@ -62,6 +62,29 @@ def test_rows_without_an_id_keep_their_own_findings(spark):
         assert sorted((r.doc_id or -1, *r[1:5]) for r in got) == brute_force_removal(rows)
 
 
+def test_strings_of_a_crowded_mark_meet_in_many_groups(spark, monkeypatch):
+    rnd = random.Random(6)
+    line = "All rights reserved by the owner of this page. "
+    tails = ["".join(rnd.choice("abcdefgh") for _ in range(40)) for _ in range(60)]
+    rows = [(i, rnd.choice(tails) + line + rnd.choice(tails)[: rnd.randint(10, 40)] + str(i)) for i in range(1, 401)]
+    compare = repeated_passages._compare
+
+    def with_few_strings(parts):
+        def check(group):
+            held = [np.frombuffer(b, repeated_passages.STRETCH)["count"].sum() for b, d in zip(group["body"], group["data"]) if d]
+            assert sum(held) < 3000
+            return compare(parts)(group)
+
+        return check
+
+    monkeypatch.setattr(repeated_passages, "_compare", with_few_strings)
+    monkeypatch.setattr(repeated_passages, "PART", 5_000)
+    monkeypatch.setattr(repeated_passages, "CROWD", 50, raising=False)
+    monkeypatch.setattr(repeated_passages, "STRINGS", 500, raising=False)
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, *r[1:5]) for r in got) == brute_force_removal(rows)
+
+
 def test_different_stretches_under_one_mark_differ_in_content():
     cutter, seen, total = repeated_passages.Stretches(), [], 0
     numbers = np.random.default_rng(3).integers(0, 256, (400_000, 8), np.uint8)

@@ -11,7 +11,9 @@ with a smaller id. Comparing all strings would multiply the data, so:
    2**64 pairs.
 3. Stretches with equal marks but different content may still share strings. Their
    bytes are sent to shards by mark; each shard sorts them in suffix arrays, and the
-   arrays of a shard are merged by binary search.
+   arrays of a shard are merged by binary search. A mark with very many different
+   stretches, such as that of a line with another text after it in each document, would
+   fill a task's memory: its strings are dealt out one by one, by their own bytes.
 4. The findings are joined with the texts.
 
 NULL texts count as empty. A NULL id counts as larger than any other. Rows with
@@ -37,6 +39,8 @@ SHORT = 20  # bytes of the short strings whose hashes mark a longer one
 SLICE = 1 << 20  # bytes handled at once
 TOGETHER = 1 << 22  # characters of text whose stretches a task holds at once, about
 SHARD = 1 << 21  # bytes in one suffix array, about
+CROWD = 20_000  # different stretches of one mark that are compared in one task, at most
+STRINGS = 1 << 17  # single strings handled at once, about
 PART = 16_000_000  # bytes of text whose stretches or rows meet in one group, about
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -47,6 +51,7 @@ REPEATED_IDS = 1_000_000  # sent to every task, at most
 
 STRETCH = np.dtype([("mark", "<u8"), ("content", "<u8"), ("row", "<i8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])
 PLACE = np.dtype([("row", "<i8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4")])  # strings to remove
+CROWDED = -1  # the part of stretches that are still to be dealt out as single strings
 CHUNK = "part int, kind string, body binary"
 
 
@@ -218,10 +223,13 @@ def _settle(parts: int):
             order, starts, group = _groups(left, ["mark"])
             docs = left["doc"][order]
             mixed[order] = (np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts))[group]
-        unclear = left[mixed]
-        return pd.concat(
-            [_dealt(known, _row_parts(known, parts), "repeat"), _dealt(unclear, _row_parts(unclear, parts), "unclear")]
-        )
+            crowded = np.zeros(len(left), bool)
+            crowded[order] = (np.diff(starts, append=len(left)) > CROWD)[group]
+            kinds = {"unclear": left[mixed & ~crowded], "crowded": left[mixed & crowded]}
+        else:
+            kinds = {}
+        found = {"repeat": known} | kinds
+        return pd.concat([_dealt(table, _row_parts(table, parts), kind) for kind, table in found.items()])
 
     return settle
 
@@ -230,20 +238,80 @@ def _cut_out(parts: int):
     """The bytes of unclear stretches, by part of their marks."""
 
     def cut(docs: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
-        table = _gathered(chunks["body"], STRETCH)
+        crowded = _gathered(chunks["body"][chunks["kind"] == "crowded"], STRETCH)
+        table = _gathered(chunks["body"][chunks["kind"] == "unclear"], STRETCH)
         texts = {(d, r): t.encode() for d, r, t in zip(docs["doc"], docs["row"], docs["text"])}
         part = (table["mark"] % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         table, part, out = table[order], part[order], []
-        for block in np.split(table, np.flatnonzero(np.diff(part)) + 1) if len(table) else []:
+        blocks = np.split(table, np.flatnonzero(np.diff(part)) + 1)
+        for to, block in [*((int(b["mark"][0] % np.uint64(parts)), b) for b in blocks if len(b)), (CROWDED, crowded)]:
             places = zip(*(block[f].tolist() for f in ("doc", "row", "start", "count")))
             data = b"".join(texts[d, r][s : s + c + LENGTH - 1] for d, r, s, c in places)
-            out.append((int(block["mark"][0] % np.uint64(parts)), block.tobytes(), data))
+            if len(block):
+                out.append((to, block.tobytes(), data))
         return pd.DataFrame(out, columns=["part", "body", "data"])
 
     return cut
 
 
+def _single_strings(data: np.ndarray, table: np.ndarray, parts: int) -> pd.DataFrame:
+    """The strings of ``table``'s stretches, each as a stretch of its own, dealt to the parts
+    from ``parts`` on by their bytes. Those that repeat a smaller document of ``table`` are
+    findings already and go, without bytes, to the parts from ``2 * parts`` on: so a string
+    in very many documents is sent once per table."""
+    counts = table["count"].astype(np.int64)
+    owner = np.repeat(np.arange(len(table)), counts)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    sizes = counts + LENGTH - 1
+    at = (np.cumsum(sizes) - sizes)[owner] + offset
+    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
+    singles = table[owner]
+    singles["start"] += offset
+    singles["count"] = 1
+    _, name = np.unique(strings.view(f"S{LENGTH}").ravel(), return_inverse=True)
+    least = np.full(name.max() + 1, NO_ID)
+    np.minimum.at(least, name, singles["doc"])
+    known = singles["doc"] > least[name]
+    found = _joined(_places(singles[known]))
+    strings, singles = strings[~known], singles[~known]
+    part = (_mixed((strings + np.uint64(1)) @ BASE ** np.arange(LENGTH, dtype=np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    part, cuts = part[order], np.flatnonzero(np.diff(part[order])) + 1
+    blocks = zip(np.split(part, cuts), np.split(singles[order], cuts), np.split(strings[order], cuts))
+    out = [(parts + int(p[0]), own.tobytes(), text.tobytes()) for p, own, text in blocks]
+    if len(found):
+        out.append((2 * parts + int(_row_parts(found[:1], parts)[0]), found.tobytes(), b""))
+    return pd.DataFrame(out, columns=["part", "body", "data"])
+
+
+def _deal_crowded(parts: int):
+    """Rows of :func:`_cut_out`, with those of crowded marks dealt out as single strings."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            crowded = batch["part"] == CROWDED
+            yield batch[~crowded]
+            for body, data in zip(batch["body"][crowded], batch["data"][crowded]):
+                table, data = np.frombuffer(body, STRETCH), np.frombuffer(data, np.uint8)
+                counts = table["count"].astype(np.int64)
+                ends = np.cumsum(counts + LENGTH - 1)
+                cuts = np.flatnonzero(np.diff(np.cumsum(counts) // STRINGS, prepend=0)).tolist()
+                for low, high in zip([0, *cuts], [*cuts, len(table)]):
+                    if low < high:
+                        yield _single_strings(data[ends[low - 1] if low else 0 : ends[high - 1]], table[low:high], parts)
+
+    return deal
+
+
+def _repeated_singles(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Those of the single strings in ``data`` that a smaller document has."""
+    _, name = np.unique(data.view(f"S{LENGTH}"), return_inverse=True)
+    least = np.full(name.max() + 1, NO_ID)
+    np.minimum.at(least, name, table["doc"])
+    return table[table["doc"] > least[name]]
+
+
 def _sorted_strings(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, ...]:
     """One suffix array: its distinct strings in order, the smallest document of each, and
     for each string start its place among them, its row of ``table`` and its document."""
@@ -265,7 +333,8 @@ def _sorted_strings(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, ..
     least = np.minimum.reduceat(docs, heads)
     strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[order[heads]]
     strings = np.ascontiguousarray(strings).view(f"S{LENGTH}").ravel()
-    return strings, least, np.cumsum(new) - 1, owner[order], order - begins[owner[order]]
+    owner = owner[order]
+    return strings, least, *(x.astype(np.int32) for x in (np.cumsum(new) - 1, owner, order - begins[owner]))
 
 
 def _joined(found: np.ndarray) -> np.ndarray:
@@ -287,14 +356,20 @@ def _compare(parts: int):
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         shards = []
+        if rows["part"].iloc[0] >= 2 * parts:
+            found = np.concatenate([np.frombuffer(b, PLACE) for b in rows["body"]])
+            return _dealt(found, _row_parts(found, parts), "repeat")
         table = np.concatenate([np.frombuffer(b, STRETCH) for b in rows["body"]])
         data = np.frombuffer(b"".join(rows["data"]), np.uint8)
+        if rows["part"].iloc[0] >= parts:
+            found = _joined(_places(_repeated_singles(table, data)))
+            return _dealt(found, _row_parts(found, parts), "repeat")
         ends = np.cumsum(table["count"].astype(np.int64) + LENGTH - 1)
         low = 0
         while low < len(table):
             begin = ends[low - 1] if low else 0
             high = max(low + 1, int(np.searchsorted(ends, begin + SHARD, side="right")))
-            shards.append((table[low:high], *_sorted_strings(data[begin : ends[high - 1]], table[low:high])))
+            shards.append((_places(table[low:high]), *_sorted_strings(data[begin : ends[high - 1]], table[low:high])))
             low = high
         out = []
         for own, strings, least, place, owner, offset in shards:
@@ -309,7 +384,7 @@ def _compare(parts: int):
             found["start"] += offset[repeated]
             found["count"] = 1
             out.append(found)
-        found = _places(_joined(np.concatenate(out)))
+        found = _joined(np.concatenate(out))
         return _dealt(found, _row_parts(found, parts), "repeat")
 
     return compare
@@ -361,9 +436,12 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
     settled = materialize(met.groupBy("part").applyInPandas(_settle(parts), CHUNK))
     # Both joins with the texts group them alike, so that Spark moves them once.
     texts = rows.select("row", "doc", "doc_id", "text", _row_part(parts).alias("part")).groupBy("part")
-    unclear = texts.cogroup(settled.filter("kind = 'unclear'").groupBy("part")).applyInPandas(
-        _cut_out(parts), "part int, body binary, data binary"
+    strings = "part int, body binary, data binary"
+    unclear = texts.cogroup(settled.filter("kind != 'repeat'").groupBy("part")).applyInPandas(
+        _cut_out(parts), strings
     )
+    if not settled.filter("kind = 'crowded'").isEmpty():
+        unclear = unclear.mapInPandas(_deal_crowded(parts), strings)
     compared = unclear.groupBy("part").applyInPandas(_compare(parts), CHUNK)
     repeats = settled.filter("kind = 'repeat'").unionByName(compared)
     columns = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
