@@ -33,6 +33,22 @@ def test_every_prefix_is_counted_exactly():
             assert counter.cut(text, table, budget) == max(i for i, n in enumerate(counts) if n <= budget)
 
 
+def test_long_texts_without_spaces_are_cut_exactly_and_soon():
+    counter = PrefixCounter(tokenizer_path("piece_bpe_32k.model"))
+    rng = np.random.default_rng(8)
+    signs = list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/")
+    lines = "\n".join(["the", "international", "weather", "🙂é中", "<s>", "\tremains", "unsettled"] * 12)
+    for text in ["".join(rng.choice(signs, 600)), lines, "a" * 300, "x " + lines, "  " + "=-" * 150]:
+        counts = [len(counter.model.encode(text[:i])) for i in range(len(text) + 1)]
+        table = counter.table(text)
+        for budget in (1, 2, 17, 60, 111):
+            assert counter.cut(text, table, budget) == max(i for i, n in enumerate(counts) if n <= budget)
+    long, encode, calls = "".join(rng.choice(signs, 200_000)), counter.model.encode, []
+    counter.model.encode = lambda *a, **b: calls.append(1) or (encode(*a, **b) if len(calls) < 10 else pytest.fail("encodes again and again"))
+    end = counter.cut(long, counter.table(long), 4096)
+    assert len(encode(long[:end])) <= 4096 < len(encode(long[: end + 1]))
+
+
 def test_counts_keep_rows_and_other_columns(spark):
     docs = spark.createDataFrame([(1, None, "x"), (1, "a b", "y"), (None, "a b", "z")], "doc_id long, text string, tokens string")
     path = tokenizer_path("piece_bpe_32k.model")

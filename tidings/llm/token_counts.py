@@ -2,7 +2,8 @@
 
 The count of a prefix that ends a word is the count of the prefix before that
 word plus the word's own tokens; the count of any other prefix adds the tokens
-of the word's head. One pass over the words therefore answers how long a text
+of the word's head. Inside a word, the last piece of every head is the one that
+can follow the last piece of the shorter head before it. One pass over the words therefore answers how long a text
 is, whether it fits a budget and where to cut it, without encoding it again.
 
 Each word (with the space before it) is encoded once per task. This is exact
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 from tidings.llm.tokens import WORDS_KEPT
 
 MARK = "▁"  # stands for a space inside sentence-piece models
+LONGEST_KEPT = 64  # characters of the words whose counts are remembered
+PAIRS_KEPT = 500_000  # of neighbouring pieces
 SPACED_WORD = re.compile(r" +[^ ]*")
 
 TABLE = T.StructType(
@@ -39,21 +42,67 @@ class PrefixCounter:
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
-        if any(MARK in p.lstrip(MARK) for p in pieces):
+        model = self.model
+        normal = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+        self.scores = {model.id_to_piece(i): model.get_score(i) for i in normal}
+        if any(MARK in p.lstrip(MARK) for p in self.scores):
             raise ValueError("the model has pieces that span words")
+        self.longest = max(map(len, self.scores))
+        self.bytewise = any(model.is_byte(i) for i in range(model.get_piece_size()))
         self.known: dict[str, int] = {}
+        self.follows: dict[tuple[str, str], bool] = {}
 
     def word(self, spaced: str) -> int:
         """Tokens of a word that starts with its space."""
         n = self.known.get(spaced)
         if n is None:
-            if len(self.known) > WORDS_KEPT:
-                self.known = {}
             # The model itself puts one space in front of what it encodes.
-            n = self.known[spaced] = len(self.model.encode(spaced[1:], num_threads=1)) if len(spaced) > 1 else 1
+            n = len(self.model.encode(spaced[1:], num_threads=1)) if len(spaced) > 1 else 1
+            if len(spaced) <= LONGEST_KEPT:
+                if len(self.known) > WORDS_KEPT:
+                    self.known = {}
+                self.known[spaced] = n
         return n
 
+    def _merged(self, text: str) -> list[str]:
+        """The pieces of a short text: the best-scored neighbours are joined first."""
+        parts = list(text)
+        while True:
+            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            best = max(scores, default=-np.inf)
+            if best == -np.inf:
+                return parts
+            i = scores.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+
+    def _can_follow(self, before: str, piece: str) -> bool:
+        pair = before, piece
+        known = self.follows.get(pair)
+        if known is None:
+            if len(self.follows) > PAIRS_KEPT:
+                self.follows = {}
+            known = self.follows[pair] = self._merged(before + piece) == [p for p in pair if p]
+        return known
+
+    def heads(self, spaced: str, budget: int) -> list[int]:
+        """Token counts of a word's heads of 0, 1, 2 ... characters, up to where all longer
+        ones exceed ``budget``."""
+        text = spaced.replace(" ", MARK)
+        counts, last, over = [0], [""], 0
+        for end in range(1, len(text) + 1):
+            for start in range(max(0, end - self.longest), end):
+                piece = text[start:end]
+                if (piece in self.scores or start == end - 1) and self._can_follow(last[start], piece):
+                    break
+            tokens = len(piece.encode()) if self.bytewise and piece not in self.scores else 1
+            counts.append(counts[start] + tokens)
+            last.append(piece)
+            # A longer head has at least as many tokens as one of the ``longest`` before it.
+            over = over + 1 if counts[-1] > budget else 0
+            if over == self.longest:
+                break
+        return counts
+
     def table(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Character positions at which words end, and the token count up to each."""
         if not text:
@@ -89,10 +138,10 @@ class PrefixCounter:
             return len(text)
         start = int(ends[k - 1]) if k else 0
         # Only a head of the next word can still fit; heads need not grow evenly.
-        for end in range(int(ends[k]) - 1, start, -1):
-            if self.at(text, table, end) <= budget:
-                return end
-        return start
+        room = budget - (int(counts[k - 1]) if k else 0)
+        first = 0 if k else 1  # the space that the model puts in front of a text
+        heads = self.heads(" " * first + text[start : int(ends[k])], room)
+        return start + max((i - first for i, n in enumerate(heads) if n <= room and i > first), default=0)
 
 
 def prefix_counts(text: Column, model_path: str) -> Column:
