@@ -102,3 +102,16 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
         assert group.sort_values("rank")["score"].is_monotonic_decreasing and len(group) == 10
     assert hits >= 0.9 * 600
     assert nearest.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_neighbours_are_found_with_the_usual_ratio(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(12_000, 16)) * rng.uniform(0.5, 2, (12_000, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, table.filter("vec_id % 50 = 0"), list_size=100).toPandas().groupby("query_id")["vec_id"].agg(set)
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(240), np.arange(0, 12_000, 50)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(len(found[50 * i] & set(b)) for i, b in enumerate(best)) >= 0.9 * 20 * 240
+    few = nearest.nearest_neighbours(table.limit(300), table.filter("vec_id < 50"), list_size=5, searched_ratio=1.0)
+    assert {r["count"] for r in few.groupBy("query_id").count().collect()} == {20}

@@ -3,7 +3,9 @@
 Vectors are grouped around centroids; a vector near a border is stored in
 every list that is almost as close as its nearest one. A search walks an
 in-memory graph of the centroids, keeps the lists whose distance is within a
-ratio of the nearest, and scores only their vectors, exactly.
+ratio of the nearest, and scores only their vectors, exactly. The ratio comes from
+the data: some queries are also compared with every vector, and it is set so that the
+search finds ``RECALL`` of their true neighbours.
 
 Inner products are turned into distances by one more coordinate that gives all
 vectors the same length, so vectors of any length can be indexed. Centroids are
@@ -23,7 +25,10 @@ from pyspark.sql import functions as F
 from tidings.session import materialize
 
 SAMPLE = 40_000  # vectors that centroids are fitted on, at most
+FOUND = "query_id bigint, ids array<bigint>, scores array<double>"
 CENTROIDS = 4096  # at most; they are sent to every task
+RECALL = 0.95  # of the neighbours of ``MEASURED`` queries, for at least 0.9 of all
+MEASURED = 256
 BLOCK = 8192  # vectors of one list scored together; larger lists are split
 
 
@@ -124,21 +129,32 @@ def _evened(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([vectors, missing[:, None]])
 
 
-def _routes(graph: CentroidGraph, longest: float, usual: float, ratio: float, width: int, searched: bool):
+def _lengthened(queries: np.ndarray, longest: float) -> np.ndarray:
+    """Queries as long as the longest vector, which doesn't change their rankings."""
+    return queries * (longest / np.sqrt((queries**2).sum(1)))[:, None]
+
+
+def _routes(
+    graph: CentroidGraph, longest: float, usual: float, ratio: float, width: int, sizes: np.ndarray | None = None, least: int = 0
+):
     """``key, vector, list`` for each list that a vector is stored or searched in.
 
     A vector that happens to lie on a centroid would find no second list within
-    any ratio, so its nearest distance counts as the ``usual`` one at least."""
+    any ratio, so its nearest distance counts as the ``usual`` one at least. With the
+    lists' ``sizes``, the vectors are queries, which search until ``least`` rows are met."""
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 1024):
                 rows = batch.iloc[i : i + 1024]
                 given = np.stack(rows["vector"].to_numpy())
-                if searched:  # a query's length doesn't change its ranking
-                    given = given * (longest / np.sqrt((given**2).sum(1)))[:, None]
+                if sizes is not None:
+                    given = _lengthened(given, longest)
                 lists, gap = graph.search(_evened(given, longest), width)
-                row, place = np.nonzero((gap <= ratio * np.maximum(gap[:, :1], usual)) | (np.arange(gap.shape[1]) == 0))
+                wanted = (gap <= ratio * np.maximum(gap[:, :1], usual)) | (np.arange(gap.shape[1]) == 0)
+                if sizes is not None:
+                    wanted |= np.cumsum(sizes[lists], 1) - sizes[lists] < least
+                row, place = np.nonzero(wanted)
                 yield pd.DataFrame(
                     {
                         "key": rows["key"].to_numpy()[row],
@@ -176,6 +192,51 @@ def _nearest_in_list(k: int):
     return search
 
 
+def _nearest_of_all(queries: pd.DataFrame, k: int):
+    """Each query's best ``k`` among the vectors of a task."""
+    nearest = _nearest_in_list(k)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for query, ids, scores in nearest(queries, batch).itertuples(index=False):
+                if query in best:
+                    ids, scores = np.concatenate([best[query][0], ids]), np.concatenate([best[query][1], scores])
+                    first = np.lexsort((ids, -scores))[:k]
+                    ids, scores = ids[first], scores[first]
+                best[query] = ids, scores
+        yield pd.DataFrame([(q, *found) for q, found in best.items()], columns=["query_id", "ids", "scores"])
+
+    return search
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
+    """``query_id, first``: the best ``count`` (``away, id``) of each query's findings."""
+    pairs = F.arrays_zip(F.transform("scores", lambda s: -s).alias("away"), F.col("ids").alias("id"))
+    first = F.slice(F.array_sort(F.flatten(F.collect_list(pairs))), 1, count)
+    return found.groupBy("query_id").agg(first.alias("first"))
+
+
+def needed_ratio(
+    stored: DataFrame, postings: DataFrame, asked: DataFrame, graph: CentroidGraph, longest: float, usual: float, k: int
+) -> float:
+    """The ratio at which some of the queries ``asked`` find ``RECALL`` of their true neighbours."""
+    queries = asked.orderBy(F.xxhash64("key"), "key").limit(MEASURED).toPandas()
+    if not len(queries):
+        return 1.0
+    true = _best(stored.mapInPandas(_nearest_of_all(queries, k), FOUND), k)
+    true = true.select("query_id", F.explode("first.id").alias("key"))
+    places = postings.select("key", "list").join(F.broadcast(true), "key").toPandas()
+    if not len(places):
+        return 1.0
+    vectors = _evened(_lengthened(np.stack(queries["vector"].to_numpy()), longest), longest)
+    gap = np.sqrt(np.maximum((vectors**2).sum(1)[:, None] + graph.squares - 2 * vectors @ graph.centroids.T, 0))
+    gap /= np.maximum(gap.min(1, keepdims=True), usual)
+    places["ratio"] = gap[pd.Index(queries["key"]).get_indexer(places["query_id"]), places["list"]]
+    needed = places.groupby(["query_id", "key"])["ratio"].min()
+    return float(np.quantile(needed, RECALL, method="higher")) * (1 + 1e-9)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -190,13 +251,13 @@ def nearest_neighbours(
     """Each query's ``k`` nearest other rows of ``vectors``: ``query_id, rank, vec_id, score``.
 
     ``score`` is the inner product in double precision; ties go to the smaller
-    key. Queries with fewer than ``k`` candidates get all that were found. Rows
+    key. A query has fewer than ``k`` rows only if there are no more vectors. Rows
     without a usable vector take no part (see :func:`usable`); of rows that repeat
-    a key, the one with the smallest vector counts. ``searched_ratio`` trades
-    recall for work."""
+    a key, the one with the smallest vector counts. ``searched_ratio`` is
+    the least ratio of the search; :func:`needed_ratio` can raise it."""
     spark = vectors.sparkSession
     stored = materialize(usable(vectors, key, vector).groupBy("key").agg(F.min("vector").alias("vector")))
-    asked = usable(queries, key, vector).groupBy("key").agg(F.min("vector").alias("vector"))
+    asked = materialize(usable(queries, key, vector).groupBy("key").agg(F.min("vector").alias("vector")))
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     count, longest = stored.agg(F.count("*"), F.sqrt(F.max(squares))).first()
     schema = "query_id bigint, rank int, vec_id bigint, score double"
@@ -211,30 +272,31 @@ def nearest_neighbours(
     routed = "key bigint, vector array<double>, list bigint"
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     postings = materialize(
-        stored.repartition(tasks, "key").mapInPandas(_routes(graph, longest, usual, stored_ratio, copies, False), routed)
+        stored.repartition(tasks, "key").mapInPandas(_routes(graph, longest, usual, stored_ratio, copies), routed)
     )
+    searched_ratio = max(searched_ratio, needed_ratio(stored, postings, asked, graph, longest, usual, k))
+    sizes = np.zeros(len(graph.centroids), np.int64)
+    for held in postings.groupBy("list").count().collect():
+        sizes[held["list"]] = held["count"]
     # A list that grew large, as one of many equal vectors does, is split into blocks.
     blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
     block = F.pmod(F.xxhash64("key"), F.col("blocks"))
     postings = postings.join(F.broadcast(blocks), "list").select("key", "vector", "list", block.alias("block"))
     searches = (
         asked.repartition(tasks, "key")
-        .mapInPandas(_routes(graph, longest, usual, searched_ratio, lists, True), routed)
+        .mapInPandas(_routes(graph, longest, usual, searched_ratio, lists, sizes, copies * (k + 1)), routed)
         .join(F.broadcast(blocks.toDF("list", "parts")), "list")
         .select("key", "vector", "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("block"))
     )
     found = (
         searches.groupBy("list", "block")
         .cogroup(postings.groupBy("list", "block"))
-        .applyInPandas(_nearest_in_list(k), "query_id bigint, ids array<bigint>, scores array<double>")
+        .applyInPandas(_nearest_in_list(k), FOUND)
     )
     # At most k rows per list searched; copies of a vector in several lists count once.
     # Each has at most ``copies`` of them, with equal scores.
-    pairs = F.arrays_zip(F.transform("scores", lambda s: -s).alias("away"), F.col("ids").alias("id"))
-    first = F.slice(F.array_sort(F.flatten(F.collect_list(pairs))), 1, k * copies)
     return (
-        found.groupBy("query_id")
-        .agg(first.alias("first"))
+        _best(found, k * copies)
         .select("query_id", F.posexplode(F.slice(F.array_distinct("first"), 1, k)).alias("place", "one"))
         .select(
             "query_id",
