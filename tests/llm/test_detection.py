@@ -47,6 +47,14 @@ def test_leaks_are_found_despite_replaced_words(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_a_second_passage_does_not_hide_the_first(spark):
+    item = [f"word{i}" for i in range(59)]
+    text = " ".join(w if i < 15 or i > 44 else f"other{i}" for i, w in enumerate(item))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    leaks = decontamination.find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.equal_words, r.first_word, r.last_word) for r in leaks] == [(1, 7, 15, 0, 14)]
+
+
 def test_classifiers_separate_what_they_learned(spark):
     rows, labels = [], []
     for i in range(400):

@@ -48,12 +48,35 @@ def text_key(text: str) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length"))
 
 
+def _longest_dense(places: Column, share: float) -> Column:
+    """``start, size`` of the longest run of ascending ``places`` that makes up ``share`` of the
+    stretch from its first to its last.
+
+    A run from i to j does if i - share * place[i] <= j + 1 - share * (place[j] + 1). In the
+    order of these values, each end thus meets all its possible starts before it."""
+    starts = F.transform(places, lambda p, i: F.struct(F.round(i - p * share, 6).alias("value"), F.lit(0).alias("end"), i.alias("i")))
+    ends = F.transform(places, lambda p, i: F.struct(F.round(i + 1 - (p + 1) * share, 6).alias("value"), F.lit(1).alias("end"), i.alias("i")))
+
+    def step(best: Column, at: Column) -> Column:
+        size = at["i"] - best["first"] + 1
+        longer = (at["end"] == 1) & (size > best["size"])
+        return F.struct(
+            F.when(at["end"] == 0, F.least(best["first"], at["i"])).otherwise(best["first"]).alias("first"),
+            F.when(longer, best["first"]).otherwise(best["start"]).alias("start"),
+            F.when(longer, size).otherwise(best["size"]).alias("size"),
+        )
+
+    none = F.struct(F.lit(2**31 - 1).alias("first"), F.lit(0).alias("start"), F.lit(0).alias("size"))
+    return F.aggregate(F.array_sort(F.concat(starts, ends)), none, step, lambda best: F.struct(best["start"], best["size"]))
+
+
 def matching_texts(docs: DataFrame, benchmark: DataFrame, least: int = 8, share: float = 0.6) -> DataFrame:
     """``text_key, item_id, equal_words, item_words, first_word, last_word`` for each passage
     of ``benchmark`` (``item_id, text``) in a text of ``docs``.
 
     A passage counts with ``least`` words proven equal that make up ``share`` of the
-    stretch between the first and the last of them. NULL, empty and shorter texts and
+    stretch between the first and the last of them; of several with the same item and
+    shift, the longest is given. NULL, empty and shorter texts and
     items match nothing. Positions are word positions in the document."""
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
     tests = materialize(
@@ -72,18 +95,22 @@ def matching_texts(docs: DataFrame, benchmark: DataFrame, least: int = 8, share:
         F.explode(F.get(offsets, F.col("mask"))).alias("offset"),
         "place",
     )
+    size = F.size("places")
+    whole = size >= share * (F.element_at("places", -1) - F.element_at("places", 1) + 1)
     return (
         proven.groupBy("text_key", "item_id", "item_words", "shift")
         .agg(F.array_sort(F.collect_set(F.col("place") + F.col("offset"))).alias("places"))
+        .filter(F.size("places") >= least)
+        .withColumn("run", F.when(whole, F.struct(F.lit(0).alias("start"), size.alias("size"))).otherwise(_longest_dense(F.col("places"), share)))
+        .filter(F.col("run.size") >= least)
         .select(
             "text_key",
             "item_id",
-            F.size("places").alias("equal_words"),
+            F.col("run.size").alias("equal_words"),
             "item_words",
-            F.element_at("places", 1).alias("first_word"),
-            F.element_at("places", -1).alias("last_word"),
+            F.get("places", F.col("run.start")).alias("first_word"),
+            F.get("places", F.col("run.start") + F.col("run.size") - 1).alias("last_word"),
         )
-        .filter((F.col("equal_words") >= least) & (F.col("equal_words") >= share * (F.col("last_word") - F.col("first_word") + 1)))
     )
 
 
