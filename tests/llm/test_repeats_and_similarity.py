@@ -120,3 +120,13 @@ def test_similar_texts_share_a_class_and_others_do_not(spark):
     kept = similar_texts.one_of_each_class(docs)
     assert kept.columns == docs.columns
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == sorted({-1 if r.class_id is None else r.class_id for r in got.values()})
+
+
+def test_hardly_any_pair_near_the_threshold_is_missed(spark):
+    rows = []
+    for pair in range(1500):
+        words = [f"w{pair}x{i}" for i in range(200)]
+        changed = [f"{w}y" if i % 50 == 25 else w for i, w in enumerate(words)]  # similarity 0.815
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(changed))]
+    found = similar_texts.similar_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.filter("links = 1").count() == 3000

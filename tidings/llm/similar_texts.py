@@ -1,10 +1,9 @@
 """Join texts whose word n-grams are similar (Jaccard), and group them into classes.
 
 1. Equal texts are reduced to one, with their number.
-2. A MinHash forest proposes groups: each of ``TREES`` tries orders the texts by a
-   sequence of minimum hashes. Texts match in a trie when a prefix of their
-   sequences is equal; the prefix is shortened from ``DEPTH`` until pairs at the
-   threshold meet in some trie with the wanted recall.
+2. MinHash bands propose groups: texts meet when one of their ``TREES`` sequences of
+   minimum hashes is equal. The sequences are as long as the wanted recall of pairs
+   at the threshold allows, ``DEPTH`` at most.
 3. Within the proposed groups every pair is compared exactly, in blocks, so that
    neither a task nor the output grows with the square of a group.
 
@@ -27,7 +26,7 @@ from tidings.llm.tokens import WORDS_KEPT
 from tidings.operators.joins import broadcast_if_small
 from tidings.session import materialize
 
-TREES = 16
+TREES = 24
 DEPTH = 8
 BLOCK = 500  # texts compared with each other at once
 TASK = 2000  # texts per task, about
@@ -36,7 +35,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def matched_depth(threshold: float, recall: float) -> int:
-    """The longest prefix at which pairs at ``threshold`` share a trie with ``recall``."""
+    """The longest sequences of which pairs at ``threshold`` share one with ``recall``."""
     for depth in range(DEPTH, 1, -1):
         if 1 - (1 - threshold**depth) ** TREES >= recall:
             return depth
@@ -87,7 +86,7 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def trie_prefixes(text: Column, n: int, depth: int) -> Column:
-    """One hash per trie: the text's first ``depth`` minimum hashes there."""
+    """One hash per band: that of the text's ``depth`` minimum hashes there."""
     seeds = np.random.default_rng(5).integers(1, 2**63, (TREES * depth, 1), dtype=np.uint64) | np.uint64(1)
 
     @F.pandas_udf("array<bigint>")
@@ -169,7 +168,7 @@ def _compare(threshold: float):
 
 
 def similar_classes(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.99
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999
 ) -> DataFrame:
     """``doc_id, text_id, class_id, links, copies, is_first`` for every row of ``docs``.
 
