@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import decontamination, nearest, packing, personal_data, quality, repeated_passages, similar_texts, toxicity
+from tidings.llm import (
+    decontamination,
+    lexical_search,
+    nearest,
+    packing,
+    personal_data,
+    quality,
+    repeated_passages,
+    similar_texts,
+    toxicity,
+)
 from tidings.llm import token_counts as counts
 from tidings.llm.labels import held_out
 from tidings.llm.tokens import tokenizer_path
@@ -101,3 +111,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the passages of 50 bytes or more that an
     earlier document has, as counts and a digest."""
     return repeated_passages.remove_repeats(_table(spark, data_dir, "documents"), with_bytes=False)
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
