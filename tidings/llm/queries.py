@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm import (
     decontamination,
+    exact_search,
     lexical_search,
     nearest,
     packing,
@@ -116,3 +117,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that share the most telling words with each benchmark item."""
     return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 other embeddings with the highest inner product for every fiftieth one,
+    exactly, with components in steps of 1/256."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return exact_search.best_products(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5, scale=256)
