@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidings.llm.tokens import ByteLevelEncoder
+from tidings.llm.tokens import byte_level_encoder
 from tidings.session import materialize
 
 FAN_IN = 8  # tasks whose open sequences are merged into one
@@ -51,7 +51,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, last = ByteLevelEncoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, last = byte_level_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for texts in batches:
             lengths, crcs = [], []
             for text in texts:
@@ -176,10 +176,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, slack: int = 8) -> DataFrame:
     full = pieces.filter(F.col("length") == capacity)
     rest = pieces.filter(F.col("length") < capacity)
     tasks = max(1, min(pieces.rdd.getNumPartitions(), math.ceil(rest.count() / BLOCK * 4)))
-    bins = rest.repartition(tasks, "doc_id", "piece").mapInPandas(_as_bins, BINS)
+    bins = rest.repartition(tasks, "doc_id", "piece")
     finished = []
     while True:
-        packed = materialize(bins.mapInPandas(_pack_round(capacity, slack, tasks == 1), BINS))
+        pack = _pack_round(capacity, slack, tasks == 1)
+        # One step for both, as each would keep a Python process of its own.
+        packed = materialize(bins.mapInPandas(pack if finished else lambda pieces, pack=pack: pack(_as_bins(pieces)), BINS))
         finished.append(packed.filter("done"))
         if tasks == 1:
             break

@@ -1,4 +1,4 @@
-"""Encode texts word by word, each distinct word once per task.
+"""Encode texts word by word, each distinct word once per process.
 
 Neither tokenizer merges across a single space between two words, so a text's
 token ids are the concatenation of its words' ids. Natural text repeats its
@@ -9,11 +9,12 @@ whole text; the ids are the same.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import re
 import struct
 
-# Distinct words remembered per task. Frequent words come early, so those that a full
+# Distinct words remembered per process. Frequent words come early, so those that a full
 # memory no longer takes are mostly seen once.
 WORDS_KEPT = 200_000
 
@@ -88,3 +89,9 @@ class ByteLevelEncoder:
             if packed is not None:
                 return packed
         return self._joined(BETWEEN_WORDS.split(text), self.uneven, False)
+
+
+@functools.lru_cache(maxsize=1)
+def byte_level_encoder(path: str) -> ByteLevelEncoder:
+    """The encoder of a Python process, which all its tasks share."""
+    return ByteLevelEncoder(path)
