@@ -47,6 +47,35 @@ def test_leaks_are_found_despite_replaced_words(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def longest_equal_stretch(words, item, share=0.6):
+    """Most words equal in place, over all shifts, in a stretch of which they make up ``share``."""
+    best = 0
+    for shift in range(-len(item), len(words)):
+        places = [i for i in range(len(item)) if 0 <= i + shift < len(words) and words[i + shift] == item[i]]
+        for a in range(len(places)):
+            for b in range(a + best, len(places)):
+                if b - a + 1 >= share * (places[b] - places[a] + 1):
+                    best = b - a + 1
+    return best
+
+
+def test_leaks_equal_a_comparison_at_every_shift(spark):
+    """Every third to twelfth word replaced, from each first word, and words replaced at random."""
+    rng = np.random.default_rng(8)
+    item = [f"word{i}" for i in range(60)]
+    texts = []
+    for period in range(3, 13):
+        texts += [[f"other{i}" if i % period == first else w for i, w in enumerate(item)] for first in range(period)]
+    texts += [[w if rng.random() > 0.25 else "other" for w in item[rng.integers(0, 40) :]] for _ in range(60)]
+    texts += [[w if rng.random() > 0.8 else "other" for w in item] for _ in range(20)]
+    texts += [item[:7], item[:8], item[52:] * 3]
+    docs = [(i, "before it, " + " ".join(words) + ".") for i, words in enumerate(texts)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: r.equal_words for r in decontamination.find_leaks(docs, spark.createDataFrame([(1, " ".join(item) + ".")], "item_id long, text string")).collect()}
+    wanted = {i: longest_equal_stretch(words, item) for i, words in enumerate(texts)}
+    assert found == {i: n for i, n in wanted.items() if n >= 8}
+
+
 def test_a_second_passage_does_not_hide_the_first(spark):
     item = [f"word{i}" for i in range(59)]
     text = " ".join(w if i < 15 or i > 44 else f"other{i}" for i, w in enumerate(item))

@@ -2,10 +2,9 @@
 
 Every run of eight words is hashed under fixed masks that look at five of the
 words and ignore the others, so a passage with some words replaced still
-shares hashes with its source. Test and training hashes are joined. Hits with
-the same item and the same shift between the two texts are then put together:
-each proves five words equal in place, and a passage counts when enough of a
-stretch is proven.
+shares hashes with its source. Test and training hashes are joined. Around each
+hit, the words of both texts are then compared place by place, and a passage
+counts when enough words of a stretch are equal.
 
 Only Spark SQL functions are used. Words are runs of letters and digits, in
 lower case.
@@ -19,9 +18,9 @@ from pyspark.sql import functions as F
 from tidings.operators.joins import broadcast_if_small
 from tidings.session import materialize
 
-# Word positions that each mask looks at, within a run of eight. All masks look at the
-# first and the last word, so that hits reach the ends of a passage.
-MASKS = [(0, 1, 2, 4, 7), (0, 1, 3, 6, 7), (0, 2, 3, 5, 7)]
+# Word positions that each mask looks at, within a run of eight. Whichever word of every
+# three or more is replaced, one of the masks never looks at it.
+MASKS = [(0, 1, 3, 4, 7), (0, 1, 5, 6, 7), (0, 2, 4, 5, 7)]
 SPAN = 8
 
 # Test hashes up to this number are sent to every task (about 40 bytes each).
@@ -29,8 +28,7 @@ BROADCAST_HASHES = 1_000_000
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text. The first and the last can be empty."""
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def masked_hashes(df: DataFrame, *keep: str) -> DataFrame:
@@ -74,32 +72,31 @@ def matching_texts(docs: DataFrame, benchmark: DataFrame, least: int = 8, share:
     """``text_key, item_id, equal_words, item_words, first_word, last_word`` for each passage
     of ``benchmark`` (``item_id, text``) in a text of ``docs``.
 
-    A passage counts with ``least`` words proven equal that make up ``share`` of the
+    A passage counts with ``least`` words equal in place that make up ``share`` of the
     stretch between the first and the last of them; of several with the same item and
     shift, the longest is given. NULL, empty and shorter texts and
     items match nothing. Positions are word positions in the document."""
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-    tests = materialize(
-        masked_hashes(items.withColumn("item_words", F.size(F.array_remove("words", ""))), "item_id", "item_words")
-        .withColumnRenamed("place", "item_place")
-        .distinct()
+    items = materialize(benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct())
+    tests = materialize(masked_hashes(items, "item_id").withColumnRenamed("place", "item_place").distinct())
+    texts = docs.select(text_key("text").alias("text_key"), words_of(F.col("text")).alias("words"))
+    hits = masked_hashes(texts, "text_key").join(broadcast_if_small(tests, BROADCAST_HASHES), ["hash", "mask"])
+    proposed = materialize(
+        hits.groupBy("text_key", "item_id").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
     )
-    runs = masked_hashes(docs.select(text_key("text").alias("text_key"), words_of(F.col("text")).alias("words")), "text_key")
-    hits = runs.join(broadcast_if_small(tests, BROADCAST_HASHES), ["hash", "mask"])
-    offsets = F.array(*(F.array(*map(F.lit, mask)) for mask in MASKS))
-    proven = hits.select(
-        "text_key",
-        "item_id",
-        "item_words",
-        (F.col("place") - F.col("item_place")).alias("shift"),
-        F.explode(F.get(offsets, F.col("mask"))).alias("offset"),
-        "place",
+    hit_texts = broadcast_if_small(proposed.select("text_key").distinct(), BROADCAST_HASHES)
+    compared = (
+        texts.join(hit_texts, "text_key", "left_semi")
+        .dropDuplicates(["text_key"])
+        .join(proposed, "text_key")
+        .join(broadcast_if_small(items.withColumnRenamed("words", "item"), BROADCAST_HASHES), "item_id")
+        .select("text_key", "item_id", "words", "item", F.size("item").alias("item_words"), F.explode("shifts").alias("shift"))
     )
+    shared = F.sequence(F.greatest(F.lit(0), "shift"), F.least(F.size("words"), F.col("shift") + F.size("item")) - 1)
+    equal = F.filter(shared, lambda i: F.get("words", i) == F.get("item", i - F.col("shift")))
     size = F.size("places")
     whole = size >= share * (F.element_at("places", -1) - F.element_at("places", 1) + 1)
     return (
-        proven.groupBy("text_key", "item_id", "item_words", "shift")
-        .agg(F.array_sort(F.collect_set(F.col("place") + F.col("offset"))).alias("places"))
+        compared.select("text_key", "item_id", "item_words", equal.alias("places"))
         .filter(F.size("places") >= least)
         .withColumn("run", F.when(whole, F.struct(F.lit(0).alias("start"), size.alias("size"))).otherwise(_longest_dense(F.col("places"), share)))
         .filter(F.col("run.size") >= least)
