@@ -98,16 +98,36 @@ def test_hot_cold_plan_matches_brute_force(spark, seed):
     rows.add((501, 1000))
     df = spark.createDataFrame(sorted(rows), "user_id bigint, article_id bigint").withColumn("clicked", F.lit(1.0))
     sims, hoods = brute_force(rows, 0.2, 3)
-    got_sims = {(r.user_id, r.neighbor_id): r.similarity for r in nb.user_similarity(df, 0.2, hot_readers=10, max_hot=4).collect()}
+    got_sims = {(r.user_id, r.neighbor_id): r.similarity for r in nb.user_similarity(df, 0.2, hot_readers=10).collect()}
     assert set(got_sims) == set(sims)
     for key, s in sims.items():
         assert got_sims[key] == pytest.approx(s, abs=1e-12)
     got = {}
-    for r in nb.user_neighborhoods(df, 0.2, 3, hot_readers=10, max_hot=4).orderBy("user_id", "rank").collect():
+    for r in nb.user_neighborhoods(df, 0.2, 3, hot_readers=10).orderBy("user_id", "rank").collect():
         got.setdefault(r.user_id, []).append(r.neighbor_id)
     assert got == hoods
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_thirty_hot_articles_match_brute_force_in_small_blocks(spark, monkeypatch, seed):
+    monkeypatch.setattr(nb, "GROUPS", 20)
+    monkeypatch.setattr(nb, "MEMBERS", 7)
+    rng = random.Random(seed)
+    rows = {(user, 1000 + min(29, int(rng.expovariate(0.15)))) for user in range(1, 301) for _ in range(rng.randint(1, 7))}
+    rows |= {(user, rng.randint(1, 400)) for user in range(1, 301, 2) for _ in range(rng.randint(0, 3))}
+    rows |= {(999, article) for article in [*range(1000, 1030), *range(1, 400)]}  # one account that reads everything
+    df = spark.createDataFrame(sorted(rows), "user_id bigint, article_id bigint").repartition(7)
+    sims, hoods = brute_force(rows, 0.2, 4)
+    got = {(r.user_id, r.neighbor_id): r.similarity for r in nb.user_similarity(df, 0.2, hot_readers=5).collect()}
+    assert got == pytest.approx(sims)
+    users = spark.createDataFrame([(u,) for u in range(0, 1000, 3)], "user_id bigint")
+    for targets in (None, users):
+        found = {}
+        for r in nb.user_neighborhoods(df, 0.2, 4, hot_readers=5, users=targets).orderBy("user_id", "rank").collect():
+            found.setdefault(r.user_id, []).append(r.neighbor_id)
+        assert found == {u: h for u, h in hoods.items() if targets is None or u % 3 == 0}
+
+
 def test_unseen_lists_match_filtering_all_scores_then_ranking(spark, odd):
     from tidings.plans import neighbors as plans
     from tidings.plans.common import Inputs

@@ -3,12 +3,16 @@
 Content and factor models score every user against every candidate item.
 Expressed as a join on terms or factors, that product is far larger than the
 users × items result, so the work is split into blocks instead: users are
-hashed into ``U`` blocks and items into ``I`` blocks, each user block meets each
-item block in one Arrow batch task (``cogroup().applyInPandas``), the task
-multiplies two dense NumPy matrices, masks the items the user must not get,
+hashed into ``U`` blocks and items into ``I`` blocks, and each user block meets each
+item block in one group (``cogroup().applyInPandas``). A group multiplies dense
+NumPy matrices, a few users at a time, masks the items the user must not get,
 and keeps each user's best ``n`` (ties: lower item id). A window then merges
-the per-block winners. Memory per task is bounded by the block sizes, not by
-the data.
+the per-block winners.
+
+A user's vector is sent ``I`` times and an item's ``U`` times, so blocks are as large
+as a task's memory allows; on few rows they are smaller, to keep all cores busy.
+Several groups share a partition, and a user's ``seen`` items only travel to the
+blocks that hold them.
 """
 
 from __future__ import annotations
@@ -29,6 +33,11 @@ from tidings.operators.ranking import top_n_per_user
 # not have this package installed: ship them by value with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+USER_BLOCK = 8192
+ITEM_BLOCK = 16_384
+AT_ONCE = 256  # users multiplied together
+GROUPS_PER_PARTITION = 8  # at most; fewer where that leaves cores without work
+
 SCORE_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -84,32 +93,36 @@ def _block_scorer(dim: int, n: int):
             )
         items = items.sort_values("article_id", kind="stable").reset_index(drop=True)
         item_ids = items["article_id"].to_numpy(dtype=np.int64)
-        scores = _matrix(users, dim) @ _matrix(items, dim).T
-        if "seen" in users.columns:
-            position = {int(a): j for j, a in enumerate(item_ids)}
-            for i, seen in enumerate(users["seen"]):
-                if seen is None:
-                    continue
-                cols = [position[int(a)] for a in seen if int(a) in position]
-                if cols:
+        vectors = _matrix(items, dim).T
+        position = {int(a): j for j, a in enumerate(item_ids)}
+        out = []
+        for first in range(0, len(users), AT_ONCE):
+            some = users.iloc[first : first + AT_ONCE]
+            scores = _matrix(some, dim) @ vectors
+            if "seen" in some.columns:
+                for i, seen in enumerate(some["seen"]):
+                    cols = [position[int(a)] for a in seen if int(a) in position] if seen is not None else []
                     scores[i, cols] = -np.inf
-        rows, cols = _top_rows(scores, item_ids, n)
-        return pd.DataFrame(
-            {
-                "user_id": users["user_id"].to_numpy(dtype=np.int64)[rows],
-                "article_id": item_ids[cols],
-                "score": scores[rows, cols],
-            }
-        )
+            rows, cols = _top_rows(scores, item_ids, n)
+            out.append(
+                pd.DataFrame(
+                    {
+                        "user_id": some["user_id"].to_numpy(dtype=np.int64)[rows],
+                        "article_id": item_ids[cols],
+                        "score": scores[rows, cols],
+                    }
+                )
+            )
+        return pd.concat(out)
 
     return score
 
 
-def block_counts(n_users: int, n_items: int, parallelism: int, user_block: int = 2048, item_block: int = 4096) -> tuple[int, int]:
-    """Blocks so that one task holds at most ``user_block × item_block`` scores,
-    with enough user blocks to keep ``parallelism`` tasks busy."""
-    item_blocks = max(1, math.ceil(n_items / item_block))
-    user_blocks = max(1, math.ceil(n_users / user_block), min(parallelism, math.ceil(n_users / 256)))
+def block_counts(n_users: int, n_items: int, parallelism: int) -> tuple[int, int]:
+    """Blocks of at most about ``USER_BLOCK`` users and ``ITEM_BLOCK`` items, with
+    enough user blocks to keep ``parallelism`` tasks busy."""
+    item_blocks = max(1, math.ceil(n_items / ITEM_BLOCK))
+    user_blocks = max(1, math.ceil(n_users / USER_BLOCK), min(parallelism, math.ceil(n_users / AT_ONCE)))
     return user_blocks, item_blocks
 
 
@@ -127,27 +140,37 @@ def blocked_top_n(
     (item ids to leave out); ``items`` holds ``article_id, indices, values``.
     Block counts default to sizes derived from the row counts.
     """
+    parallelism = users.sparkSession.sparkContext.defaultParallelism
     if user_blocks is None or item_blocks is None:
-        parallelism = users.sparkSession.sparkContext.defaultParallelism
         ub, ib = block_counts(users.count(), items.count(), parallelism)
         user_blocks = user_blocks or ub
         item_blocks = item_blocks or ib
-    cols = ["user_id", "indices", "values"] + (["seen"] if "seen" in users.columns else [])
-    left = users.select(*cols).select(
+
+    def item_block(article_id):
+        return F.pmod(F.xxhash64(article_id), F.lit(item_blocks)).cast("int")
+
+    left = users.select(
         "*",
         F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int").alias("ub"),
         F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("ib"),
     )
-    right = items.select("article_id", "indices", "values").select(
+    cols = ["user_id", "indices", "values", "ub", "ib"]
+    if "seen" in users.columns:
+        # Widened before it is hashed, as the items' own ids are.
+        own = F.filter(F.col("seen").cast("array<bigint>"), lambda a: item_block(a) == F.col("ib"))
+        cols.append((own if item_blocks > 1 else F.col("seen")).alias("seen"))
+    left = left.select(*cols)
+    right = items.select(F.col("article_id").cast("long").alias("article_id"), "indices", "values").select(
         "*",
-        F.pmod(F.xxhash64("article_id"), F.lit(item_blocks)).cast("int").alias("ib"),
+        item_block("article_id").alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("ub"),
     )
-    # One task per block pair: the pairs are few and heavy, so they are not left
-    # to adaptive coalescing, which sizes partitions by bytes.
+    # The groups are heavy, so their number of partitions isn't left to adaptive
+    # coalescing, which sizes partitions by bytes.
     pairs = int(user_blocks) * int(item_blocks)
-    left = left.repartition(pairs, "ub", "ib")
-    right = right.repartition(pairs, "ub", "ib")
+    parts = max(math.ceil(pairs / GROUPS_PER_PARTITION), min(pairs, 4 * parallelism))
+    left = left.repartition(parts, "ub", "ib")
+    right = right.repartition(parts, "ub", "ib")
     winners = (
         left.groupBy("ub", "ib")
         .cogroup(right.groupBy("ub", "ib"))

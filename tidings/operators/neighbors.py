@@ -8,22 +8,27 @@ The naive plan joins the click table with itself on the article, which emits
 ``sum(readers(a)^2)`` rows; one popular article read by a third of all readers
 alone makes that quadratic in the data. The plan here is exact and avoids it:
 
-* The most-read articles ("hot", at most 62 of them) become bits of a per-user
-  ``mask``; ``bit_count(mask_u & mask_v)`` gives the hot part of ``c``.
-* Only the remaining ("cold") articles go through the self-join, each with a
-  bounded reader count, emitting each unordered pair once, after a length
-  filter: ``sqrt(min(n)/max(n))`` bounds the similarity, so pairs that cannot
-  pass the threshold are never formed.
-* Readers that share only hot articles have a similarity that depends on the
-  other reader only through ``(mask, n)``. For neighbourhoods, each mask keeps
-  its ``k + 1`` members with the fewest clicks, and every reader mask picks its
-  best ``k + 1`` such members; that set provably contains every pure-hot
-  neighbour that can enter a top-``k`` list (ties resolved by lower id).
+* ``sqrt(min(n)/max(n))`` bounds the similarity, so a click counts only if some
+  other reader of the article has clicked enough articles to be similar.
+* Articles with few readers ("cold") go through the self-join, which emits each
+  unordered pair of readers once per shared article.
+* Readers who share only "hot" articles meet at the rarest one they share. All
+  articles lie in one order, rarest first, so what else they share lies behind
+  that one: the similarity depends on the other reader only through the clicks
+  behind it and ``n``. Readers of a hot article with the same clicks behind it
+  form a group, and groups are compared instead of readers. A group's ``k + 1``
+  readers with the fewest clicks stand for all of it in neighbourhoods, and one
+  list of ``k + 1`` candidates serves every member.
+* The prefix rule leaves out articles so late in a reader's order that too few
+  clicks lie behind them to reach the threshold.
+
+Groups of one article are compared in blocks of ``GROUPS``, so no task gets more
+pairs than a fixed number, however popular the article is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions import rounded
@@ -31,166 +36,175 @@ from tidings.operators.joins import broadcast_if_small
 from tidings.operators.ranking import top_n_per_user
 from tidings.session import materialize, spread
 
-# Hot articles are kept as bits of one signed 64-bit mask, never the sign bit.
-MAX_HOT_BITS = 62
+GROUPS = 500  # groups of a hot article compared with as many others at once
+MEMBERS = 1000  # readers of one kind paired with as many others at once
+PROFILES = 200_000  # readers whose hot articles are sent to every task, at most
 
 
-def hot_articles(interactions: DataFrame, hot_readers: int = 256, max_hot: int = 12) -> DataFrame:
-    """Up to ``max_hot`` articles with more than ``hot_readers`` readers, numbered
-    ``bit`` 0, 1, … by reader count (then id). At most 62 rows, so it may be broadcast."""
-    max_hot = max(0, min(int(max_hot), MAX_HOT_BITS))
-    readers = interactions.groupBy("article_id").agg(F.count(F.lit(1)).alias("readers"))
-    order = [F.col("readers").desc(), F.col("article_id").asc()]
-    top = readers.where(F.col("readers") > int(hot_readers)).orderBy(*order).limit(max_hot)
-    return top.select("article_id", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("bit"))
-
-
-def user_masks(interactions: DataFrame, hot: DataFrame) -> DataFrame:
-    """Per user: ``n`` distinct clicked articles and the ``mask`` of hot ones."""
-    flagged = interactions.join(F.broadcast(hot), "article_id", "left")
-    bit_value = F.when(F.col("bit").isNotNull(), _power_of_two(F.col("bit"))).otherwise(F.lit(0).cast("long"))
-    return flagged.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_or(bit_value).alias("mask")
-    )
-
-
-def _power_of_two(bit: F.Column) -> F.Column:
-    """``2^bit`` as a long (exact: powers of two are exact doubles)."""
-    return F.pow(F.lit(2.0), bit).cast("long")
-
-
-def _similarity(c: F.Column, n_u: F.Column, n_v: F.Column) -> F.Column:
+def _similarity(c: Column, n_u: Column, n_v: Column) -> Column:
     return F.sqrt((c * c).cast("double") / (n_u * n_v).cast("double"))
 
 
-def cold_pairs(interactions: DataFrame, hot: DataFrame, masks: DataFrame, threshold: float) -> DataFrame:
-    """Exact similarity above ``threshold`` of every ordered pair sharing at least
-    one cold article, with the length filter applied while pairing."""
-    cold = interactions.select("user_id", "article_id").join(F.broadcast(hot), "article_id", "left_anti")
-    sized = spread(cold.join(broadcast_if_small(masks), "user_id"), "article_id")
-    left = sized.select(F.col("article_id"), F.col("user_id").alias("u"), F.col("n").alias("n_u"))
-    right = sized.select(F.col("article_id"), F.col("user_id").alias("v"), F.col("n").alias("n_v"))
-    bound = float(threshold) * float(threshold)
-    paired = left.join(right, "article_id").where(
-        (F.col("u") < F.col("v"))
-        & (F.least("n_u", "n_v").cast("double") > F.lit(bound) * F.greatest("n_u", "n_v").cast("double"))
-    )
-    counts = paired.groupBy("u", "v").agg(F.count(F.lit(1)).alias("c_cold"))
-    lookup = broadcast_if_small(masks)
-    mu = lookup.select(F.col("user_id").alias("u"), F.col("n").alias("n_u"), F.col("mask").alias("m_u"))
-    mv = lookup.select(F.col("user_id").alias("v"), F.col("n").alias("n_v"), F.col("mask").alias("m_v"))
-    exact = counts.join(mu, "u").join(mv, "v").select(
-        "u",
-        "v",
-        _similarity(F.col("c_cold") + F.bit_count(F.col("m_u").bitwiseAND(F.col("m_v"))), F.col("n_u"), F.col("n_v")).alias(
-            "similarity"
-        ),
+def comparable_clicks(interactions: DataFrame, threshold: float) -> DataFrame:
+    """``user_id, article_id, n`` for the clicks on articles that some other reader with
+    more than ``threshold ** 2 * n`` clicks has read; nobody else can be similar."""
+    sizes = interactions.groupBy("user_id").agg(F.count("*").alias("n"))
+    clicks = materialize(interactions.join(sizes, "user_id").select("user_id", "article_id", "n"))
+    most = materialize(clicks.groupBy("article_id").agg(F.max(F.struct("n", "user_id")).alias("most")))
+    beside = clicks.join(broadcast_if_small(most), "article_id").filter("user_id != most.user_id")
+    next_most = materialize(beside.groupBy("article_id").agg(F.max("n").alias("next")))
+    largest = most.join(next_most, "article_id")
+    other = F.when(F.col("user_id") == F.col("most.user_id"), F.col("next")).otherwise(F.col("most.n"))
+    return (
+        clicks.join(broadcast_if_small(largest), "article_id")
+        .filter(other > threshold * threshold * F.col("n"))
+        .select("user_id", "article_id", "n")
     )
-    passing = materialize(exact.where(F.col("similarity") > F.lit(float(threshold))))
-    mirrored = passing.select(F.col("v").alias("u"), F.col("u").alias("v"), "similarity")
-    return passing.unionByName(mirrored)
 
 
-def _mask_bits(masks: DataFrame) -> DataFrame:
-    distinct = masks.where(F.col("mask") != 0).select("mask").distinct()
-    bits = F.filter(
-        F.sequence(F.lit(0), F.lit(MAX_HOT_BITS - 1)),
-        lambda b: F.col("mask").bitwiseAND(_power_of_two(b)) != 0,
+class ClickSets:
+    """Comparable clicks, split into ``cold`` ones (``user_id, article_id``) and the list
+    of ``hot`` articles in ``readers`` (``user_id, n, hot``), rarest article first."""
+
+    def __init__(self, interactions: DataFrame, threshold: float, hot_readers: int):
+        if threshold < 0:
+            raise ValueError("threshold must be non-negative")
+        clicks = materialize(comparable_clicks(interactions.select("user_id", "article_id"), threshold))
+        popular = clicks.groupBy("article_id").agg(F.count("*").alias("readers")).filter(F.col("readers") > int(hot_readers))
+        flagged = clicks.join(broadcast_if_small(materialize(popular)), "article_id", "left")
+        place = F.when(F.col("readers").isNotNull(), F.struct("readers", "article_id"))
+        listed = F.transform(F.array_sort(F.collect_list(place)), lambda a: a["article_id"])
+        self.threshold = float(threshold)
+        self.readers = materialize(flagged.groupBy("user_id").agg(F.first("n").alias("n"), listed.alias("hot")))
+        self.cold = flagged.filter("readers IS NULL").select("user_id", "article_id")
+
+
+def cold_pairs(sets: ClickSets, targets: DataFrame | None = None) -> DataFrame:
+    """``u, v, similarity`` above the threshold for every ordered pair that shares a cold
+    article; with ``targets`` (``user_id``), only pairs whose ``u`` is one of them."""
+    readers, bound = sets.readers, sets.threshold * sets.threshold
+    if targets is not None:
+        readers = readers.join(targets.select("user_id", F.lit(True).alias("target")), "user_id", "left")
+    readers = readers.withColumn("target", F.coalesce("target", F.lit(False)) if targets is not None else F.lit(True))
+    facts = F.struct("user_id", "n", F.size("hot").alias("hot"), "target")
+    sized = spread(sets.cold.join(broadcast_if_small(readers.select("user_id", facts.alias("reader"))), "user_id"), "article_id")
+    u, v = F.col("u"), F.col("v")
+    paired = (
+        sized.select("article_id", F.col("reader").alias("u"))
+        .join(sized.select("article_id", F.col("reader").alias("v")), "article_id")
+        .filter((u["user_id"] < v["user_id"]) & (u["target"] | v["target"]))
+        .filter(F.least(u["n"], v["n"]) > bound * F.greatest(u["n"], v["n"]))
     )
-    return distinct.select("mask", F.explode(bits).alias("bit"))
-
-
-def _overlapping_masks(masks: DataFrame) -> DataFrame:
-    """Distinct pairs of observed masks that share a hot bit, with the overlap."""
-    bits = _mask_bits(masks)
-    a = bits.select(F.col("mask").alias("m_u"), "bit")
-    b = bits.select(F.col("mask").alias("m_s"), "bit")
-    shared = F.col("m_u").bitwiseAND(F.col("m_s"))
-    # A pair meets once per shared bit; keep it at its lowest shared bit only,
-    # which makes it unique without a de-duplicating shuffle.
-    lowest = shared.bitwiseAND(-shared)
-    return (
-        a.join(b, "bit")
-        .where(lowest == _power_of_two(F.col("bit")))
-        .select("m_u", "m_s", F.bit_count(shared).cast("long").alias("ov"))
+    most = F.col("shared") + F.least(u["hot"], v["hot"])
+    counts = paired.groupBy("u", "v").agg(F.count("*").alias("shared")).filter(most * most > bound * u["n"] * v["n"])
+    lists = broadcast_if_small(readers.select("user_id", "hot"), PROFILES)
+    exact = (
+        counts.join(lists.toDF("_u", "hot_u"), u["user_id"] == F.col("_u"))
+        .join(lists.toDF("_v", "hot_v"), v["user_id"] == F.col("_v"))
+        .select("u", "v", _similarity(F.col("shared") + F.size(F.array_intersect("hot_u", "hot_v")), u["n"], v["n"]).alias("similarity"))
     )
-
-
-def hot_only_candidates(masks: DataFrame, k: int) -> DataFrame:
-    """For each reader, the ``k + 1`` best readers by hot overlap alone."""
-    keep = int(k) + 1
-    hot_users = masks.where(F.col("mask") != 0)
-    by_size = Window.partitionBy("mask").orderBy(F.col("n").asc(), F.col("user_id").asc())
-    lightest = (
-        hot_users.withColumn("_r", F.row_number().over(by_size))
-        .where(F.col("_r") <= keep)
-        .select(F.col("mask").alias("m_s"), F.col("user_id").alias("v"), F.col("n").alias("n_v"))
+    passing = materialize(exact.filter(F.col("similarity") > sets.threshold))
+    one_way = passing.filter(u["target"]).select(u["user_id"].alias("u"), v["user_id"].alias("v"), "similarity")
+    return one_way.unionByName(passing.filter(v["target"]).select(v["user_id"].alias("u"), u["user_id"].alias("v"), "similarity"))
+
+
+def _in_blocks(groups: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """``groups`` twice, as ``l`` and ``r``, with the keys ``article_id, i, j`` under which
+    each two groups of an article meet exactly once, at most ``size * size`` per key."""
+    blocks = groups.groupBy("article_id").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    placed = groups.join(broadcast_if_small(materialize(blocks)), "article_id").select(
+        "article_id", F.struct(*(c for c in groups.columns if c != "article_id")).alias("group"),
+        F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    )
+    keys = ["article_id", "i", "j"]
+    left = placed.select("article_id", F.col("own").alias("i"), F.col("other").alias("j"), F.col("group").alias("l"))
+    right = placed.select("article_id", F.col("other").alias("i"), F.col("own").alias("j"), F.col("group").alias("r"))
+    return spread(left, *keys), spread(right, *keys)
+
+
+def hot_candidates(sets: ClickSets, k: int, targets: DataFrame | None = None) -> DataFrame:
+    """``u, v, similarity`` with at least those pairs of a ``k`` neighbourhood that share
+    only hot articles. A similarity can be too low where the two share rarer articles,
+    at which they meet as well."""
+    keep, bound = int(k) + 1, sets.threshold * sets.threshold
+    left = F.size("hot") - F.col("at")
+    entries = (
+        sets.readers.select("user_id", "n", "hot", F.posexplode("hot").alias("at", "article_id"))
+        .filter(left > bound * F.col("n"))
+        .select("user_id", "n", "article_id", F.slice("hot", F.col("at") + 2, F.size("hot")).alias("behind"))
     )
-    # A mask can place a member in a reader's best k + 1 only if its lightest
-    # member's value ranks within the best k + 1 masks (ties kept): every better
-    # mask holds at least one member at least as good.
-    lightest_n = hot_users.groupBy(F.col("mask").alias("m_s")).agg(F.min("n").alias("_n_min"))
-    bound = (F.col("ov") * F.col("ov")).cast("double") / F.col("_n_min").cast("double")
-    by_bound = Window.partitionBy("m_u").orderBy(F.col("_bound").desc())
+    entries = materialize(entries)
+    groups = entries.groupBy("article_id", "behind").agg(F.min(F.struct("n", "user_id")).alias("lightest"))
+    groups = materialize(groups.select(F.monotonically_increasing_id().alias("id"), "*"))
+    members = entries.join(groups.select("id", "article_id", "behind"), ["article_id", "behind"]).select("id", "user_id", "n")
+
+    one, other = F.col("l"), F.col("r")
+    most = 1 + F.least(F.size(one["behind"]), F.size(other["behind"]))
+    lightest = bound * one["lightest"]["n"] * other["lightest"]["n"]
+    by_left, by_right = _in_blocks(groups, GROUPS)
+    # A group matters to another only if fewer than k + 1 have a better first reader.
+    first = Window.partitionBy("id").orderBy(F.desc("value"), "user_id")
     useful = (
-        _overlapping_masks(masks)
-        .join(lightest_n, "m_s")
-        .withColumn("_bound", bound)
-        .withColumn("_rank", F.rank().over(by_bound))
-        .where(F.col("_rank") <= keep)
-        .select("m_u", "m_s", "ov")
+        by_left.join(by_right, ["article_id", "i", "j"])
+        .filter(most * most > lightest)
+        .select(one["id"].alias("id"), other["id"].alias("with"), other["lightest"].alias("lightest"),
+                (1 + F.size(F.array_intersect(one["behind"], other["behind"]))).cast("long").alias("shared"))
+        .select("id", "with", "shared", "lightest.user_id", (F.col("shared") * F.col("shared") / F.col("lightest.n")).alias("value"))
+        .withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= keep)
     )
-    value = (F.col("ov") * F.col("ov")).cast("double") / F.col("n_v").cast("double")
-    scored = useful.join(lightest, "m_s").withColumn("_value", value)
-    best = Window.partitionBy("m_u").orderBy(F.col("_value").desc(), F.col("v").asc())
-    per_mask = scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= keep)
-    users = hot_users.select(F.col("user_id").alias("u"), F.col("n").alias("n_u"), F.col("mask").alias("m_u"))
+    by_size = Window.partitionBy("id").orderBy("n", "user_id")
+    few = members.withColumn("_r", F.row_number().over(by_size)).filter(F.col("_r") <= keep)
+    lists = (
+        useful.select("id", "with", "shared")
+        .join(few.select(F.col("id").alias("with"), "user_id", "n"), "with")
+        .withColumn("value", F.col("shared") * F.col("shared") / F.col("n"))
+        .withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= keep)
+        .groupBy("id").agg(F.collect_list(F.struct(F.col("user_id").alias("v"), F.col("n").alias("n_v"), "shared")).alias("list"))
+    )
+    if targets is not None:
+        members = members.join(targets.select("user_id"), "user_id", "left_semi")
     return (
-        users.join(per_mask, "m_u")
-        .where(F.col("u") != F.col("v"))
-        .select("u", "v", _similarity(F.col("ov"), F.col("n_u"), F.col("n_v")).alias("similarity"))
+        members.join(broadcast_if_small(materialize(lists), PROFILES), "id")
+        .select(F.col("user_id").alias("u"), "n", F.inline("list"))
+        .filter("u != v")
+        .select("u", "v", _similarity(F.col("shared"), F.col("n"), F.col("n_v")).alias("similarity"))
     )
 
 
-def hot_only_pairs(masks: DataFrame, threshold: float) -> DataFrame:
-    """All ordered pairs whose hot overlap alone passes the threshold.
-
-    Pairs are formed between ``(mask, n)`` signatures first, with the length
-    test, and expanded to readers only where they qualify, so the work follows
-    the size of the answer."""
-    sigs = masks.where(F.col("mask") != 0).select("mask", "n").distinct()
-    pairs = _overlapping_masks(masks)
-    su = sigs.select(F.col("mask").alias("m_u"), F.col("n").alias("n_u"))
-    sv = sigs.select(F.col("mask").alias("m_s"), F.col("n").alias("n_v"))
-    sig_pairs = (
-        pairs.join(su, "m_u")
-        .join(sv, "m_s")
-        .withColumn("similarity", _similarity(F.col("ov"), F.col("n_u"), F.col("n_v")))
-        .where(F.col("similarity") > F.lit(float(threshold)))
+def hot_pairs(sets: ClickSets) -> DataFrame:
+    """``u, v, similarity`` above the threshold by hot articles alone, for every ordered
+    pair. Readers with the same hot articles and ``n`` are compared as one."""
+    kinds = sets.readers.filter(F.size("hot") > 0).groupBy("hot", "n").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"))
+    kinds = materialize(kinds.select(F.monotonically_increasing_id().alias("id"), "*"))
+    part = F.pmod(F.xxhash64("user_id"), "parts").cast("int")
+    members = materialize(sets.readers.join(kinds, ["hot", "n"]).select("id", part.alias("part"), "user_id"))
+    placed = kinds.select("*", F.posexplode("hot").alias("at", "article_id"))
+    left, right = _in_blocks(placed.withColumn("left", F.size("hot") - F.col("at")).drop("at"), GROUPS)
+    one, other = F.col("l"), F.col("r")
+    shared, most = F.array_intersect(one["hot"], other["hot"]), F.least(one["left"], other["left"])
+    alike = (
+        left.join(right, ["article_id", "i", "j"])
+        .filter(most * most > sets.threshold * sets.threshold * one["n"] * other["n"])
+        .filter(F.element_at(shared, 1) == F.col("article_id"))  # once, at the rarest one
+        .select("l", "r", _similarity(F.size(shared).cast("long"), one["n"], other["n"]).alias("similarity"))
+        .filter(F.col("similarity") > sets.threshold)
     )
-    users_u = masks.select(F.col("user_id").alias("u"), F.col("mask").alias("m_u"), F.col("n").alias("n_u"))
-    users_v = masks.select(F.col("user_id").alias("v"), F.col("mask").alias("m_s"), F.col("n").alias("n_v"))
-    return (
-        sig_pairs.join(users_u, ["m_u", "n_u"])
-        .join(users_v, ["m_s", "n_v"])
-        .where(F.col("u") != F.col("v"))
-        .select("u", "v", "similarity")
+    parts = alike.select(
+        one["id"].alias("one"), other["id"].alias("other"), "similarity", other["parts"].alias("parts"),
+        F.explode(F.sequence(F.lit(0), one["parts"] - 1)).alias("i"),
+    ).select("one", "other", "similarity", "i", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("j"))
+    return parts.join(members.toDF("one", "i", "u"), ["one", "i"]).join(members.toDF("other", "j", "v"), ["other", "j"]).filter("u != v").select(
+        "u", "v", "similarity"
     )
 
 
-def user_similarity(
-    interactions: DataFrame, threshold: float = 0.2, hot_readers: int = 256, max_hot: int = 12
-) -> DataFrame:
+def user_similarity(interactions: DataFrame, threshold: float = 0.2, hot_readers: int = 256) -> DataFrame:
     """Every ordered pair ``(user_id, neighbor_id)`` with similarity ``> threshold``."""
-    if threshold < 0:
-        raise ValueError("threshold must be non-negative")
-    interactions = materialize(interactions.select("user_id", "article_id"))
-    hot = materialize(hot_articles(interactions, hot_readers, max_hot))
-    masks = materialize(user_masks(interactions, hot))
-    cold = cold_pairs(interactions, hot, masks, threshold)
+    sets = ClickSets(interactions, threshold, hot_readers)
+    cold = cold_pairs(sets)
     # A pair whose hot overlap alone passes the threshold and that also shares a
     # cold article passes with its exact value too, so it is already in ``cold``.
-    pure_hot = hot_only_pairs(masks, threshold).join(cold.select("u", "v"), ["u", "v"], "left_anti")
+    pure_hot = hot_pairs(sets).join(cold.select("u", "v"), ["u", "v"], "left_anti")
     return (
         cold.unionByName(pure_hot)
         .select(F.col("u").alias("user_id"), F.col("v").alias("neighbor_id"), "similarity")
@@ -198,22 +212,16 @@ def user_similarity(
 
 
 def user_neighborhoods(
-    interactions: DataFrame,
-    threshold: float = 0.2,
-    k: int = 10,
-    hot_readers: int = 256,
-    max_hot: int = 12,
+    interactions: DataFrame, threshold: float = 0.2, k: int = 10, hot_readers: int = 256, users: DataFrame | None = None
 ) -> DataFrame:
     """Per user the ``k`` most similar users above ``threshold`` (rounded similarity
-    descending, lower id first), as ``(user_id, rank, neighbor_id, similarity)``."""
-    if threshold < 0:
-        raise ValueError("threshold must be non-negative")
-    interactions = materialize(interactions.select("user_id", "article_id"))
-    hot = materialize(hot_articles(interactions, hot_readers, max_hot))
-    masks = materialize(user_masks(interactions, hot))
-    candidates = cold_pairs(interactions, hot, masks, threshold).unionByName(hot_only_candidates(masks, k))
+    descending, lower id first), as ``(user_id, rank, neighbor_id, similarity)``.
+
+    With ``users`` (distinct ``user_id``), only theirs; neighbours come from all."""
+    sets = ClickSets(interactions, threshold, hot_readers)
     best = (
-        candidates.groupBy("u", "v")
+        cold_pairs(sets, users).unionByName(hot_candidates(sets, k, users))
+        .groupBy("u", "v")
         .agg(F.max("similarity").alias("similarity"))
         .where(F.col("similarity") > F.lit(float(threshold)))
     )
@@ -271,7 +279,6 @@ def recommend_knn(
     threshold: float = 0.2,
     k: int = 10,
     hot_readers: int = 256,
-    max_hot: int = 12,
     exclude_seen: bool = False,
 ) -> DataFrame:
     """Ranked ``(user_id, rank, article_id, score)`` for the given users.
@@ -279,9 +286,7 @@ def recommend_knn(
     Neighbours come from all users; only the targets' neighbourhoods are scored.
     """
     interactions = materialize(interactions.select("user_id", "article_id"))
-    hoods = user_neighborhoods(interactions, threshold, k, hot_readers, max_hot).join(
-        users.select("user_id"), "user_id", "left_semi"
-    )
+    hoods = user_neighborhoods(interactions, threshold, k, hot_readers, materialize(users.select("user_id").distinct()))
     candidates = neighbor_candidates(hoods, interactions)
     if exclude_seen:
         candidates = candidates.join(interactions.select("user_id", "article_id"), ["user_id", "article_id"], "left_anti")
