@@ -28,7 +28,7 @@ def split_into_files(source: str, parts: int) -> list[str]:
     return paths
 
 
-@pytest.mark.parametrize("job", ["stream_interaction_matrix", "stream_daily_clicks", "stream_orphan_clicks"])
+@pytest.mark.parametrize("job", ["stream_interaction_matrix", "stream_daily_clicks", "stream_orphan_clicks", "stream_trending_articles"])
 def test_resume_gives_the_whole_table_result(spark, sf001, job):
     files = split_into_files(f"{sf001}/behaviors.parquet", 4)
     incoming = tempfile.mkdtemp(prefix="incoming-")
@@ -42,6 +42,9 @@ def test_resume_gives_the_whole_table_result(spark, sf001, job):
         if job == "stream_daily_clicks":
             clicks.run_daily_clicks(spark, incoming, root, files_per_batch=1)
             return clicks.read_daily_clicks(spark, root)
+        if job == "stream_trending_articles":
+            clicks.run_trending_articles(spark, incoming, root, files_per_batch=1)
+            return clicks.read_trending_articles(spark, root)
         clicks.run_orphan_clicks(spark, incoming, catalog, root, files_per_batch=1)
         return clicks.read_orphan_clicks(spark, root)
 
@@ -52,5 +55,4 @@ def test_resume_gives_the_whole_table_result(spark, sf001, job):
         shutil.copy(path, incoming)
     result = run()
     assert_same(result, sf001, reference_sql.load(job))
-    table = "pairs" if job == "stream_interaction_matrix" else "totals"
-    assert len(os.listdir(os.path.join(root, table, "_changes"))) >= 4
+    assert len(os.listdir(os.path.join(root, "_checkpoint", "commits"))) >= 4

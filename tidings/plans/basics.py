@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 from tidings.functions import published_after
 from tidings.operators import catalog as cat
 from tidings.operators import interactions as ia
-from tidings.plans.common import AS_OF, Inputs
+from tidings.plans.common import AS_OF, Inputs, output_path
+from tidings.sources.merged import MergedTable
+from tidings.sources.tables import ARTICLES_SCHEMA
 
 
-def latest_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalogue: one row per article id, its latest version, all columns."""
-    return Inputs(spark, data_dir).catalog()
+def current_catalogue(spark: SparkSession, path: str, buckets: int = 8) -> MergedTable:
+    """The catalogue table under ``path``, into which feeds of article versions are merged."""
+    return MergedTable(spark, path, ["article_id"], ARTICLES_SCHEMA, cat.latest_versions, buckets)
+
+
+def latest_article_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The current catalogue: one row per article id, its latest version, all columns.
+
+    With the ``output_dir`` of an earlier run, the feed's versions replace older ones there."""
+    catalogue = current_catalogue(spark, output_path(spark, "latest_article_versions", output_dir))
+    catalogue.merge(Inputs(spark, data_dir).articles)
+    return catalogue.read()
 
 
 def recent_articles(

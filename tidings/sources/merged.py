@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,7 +20,9 @@ class MergedTable:
 
     ``combine`` makes one row per key out of stored and new rows; without it, new rows
     replace stored ones. One writer at a time may merge, any number may read. ``buckets``
-    counts when the table is made; give it about one per GB that the table will hold."""
+    counts when the table is made; give it about one per GB that the table will hold.
+    ``bucket_by`` names the keys that decide the bucket: with a date, say, only the days
+    that new rows belong to are rewritten."""
 
     KEPT = 2  # earlier states that stay readable for those who have begun to read them
 
@@ -32,10 +34,12 @@ class MergedTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         buckets: int = 8,
+        bucket_by: list[str] | None = None,
     ):
         self.spark, self.path, self.keys, self.schema, self.combine = spark, path, keys, schema, combine
-        self.first_buckets = buckets
-        self.own: list[tuple[int, set[str]]] = []  # versions made by this object, with their folders
+        self.first_buckets, self.bucket_by = buckets, bucket_by or keys
+        self.states: list[tuple[int, set[str]]] = []  # recent versions of this object and what they read
+        self.made: set[str] = set()  # folders that this object wrote
         hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._path = hadoop.Path
         self._files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -74,6 +78,17 @@ class MergedTable:
         """The table as it is now."""
         return self._rows(list(self._state()["folders"].values()))
 
+    def _buckets_of(self, rows: DataFrame, state: dict) -> list[int]:
+        return [r[0] for r in rows.select(self._bucket(state)).distinct().collect()]
+
+    def _bucket(self, state: dict) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(state["buckets"])).cast("int")
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of all buckets that ``rows`` fall into, by their ``bucket_by`` columns."""
+        state = self._state()
+        return self._rows([state["folders"][str(b)] for b in self._buckets_of(rows, state) if str(b) in state["folders"]])
+
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge ``rows`` in. ``version`` numbers the batches of a stream: a batch that the
         table already holds changes nothing. ``rows`` should be written or checkpointed."""
@@ -81,27 +96,31 @@ class MergedTable:
         if version is not None and version <= state["version"]:
             return
         version = state["version"] + 1 if version is None else version
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(state["buckets"]))
-        touched = [r[0] for r in rows.select(bucket.cast("int")).distinct().collect()]
-        stored = self._rows([f for b, f in state["folders"].items() if int(b) in touched])
+        touched = self._buckets_of(rows, state)
+        stored = self._rows([state["folders"][str(b)] for b in touched if str(b) in state["folders"]])
         rows = rows.select(*stored.columns)
         if self.combine:
             merged = self.combine(stored.unionByName(rows)).select(*stored.columns)
         else:
-            merged = stored.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
+            same = F.lit(True)
+            for key in self.keys:
+                same &= stored[key].eqNullSafe(F.col(f"new.{key}"))
+            merged = stored.join(rows.alias("new"), same, "left_anti").unionByName(rows)
         folder = f"version={version}"
         if touched:
-            placed = merged.withColumn("_bucket", bucket.cast("int")).repartition(len(touched), "_bucket")
+            placed = merged.withColumn("_bucket", self._bucket(state)).repartition(len(touched), "_bucket")
             placed.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/data/{folder}")
+            self.made.add(folder)
         folders = state["folders"] | {str(b): f"{folder}/_bucket={b}" for b in touched}
         self._switch({"version": version, "buckets": state["buckets"], "folders": folders})
-        self._drop_replaced(version, folder if touched else None, set(folders.values()))
-
-    def _drop_replaced(self, version: int, folder: str | None, live: set[str]) -> None:
-        """Delete what this object wrote itself and no recent state needs any more."""
-        self.own.append((version, {folder} if folder else set()))
-        used = {name.split("/")[0] for name in live}
-        for old, folders in self.own[: -self.KEPT - 1]:
-            self._files.delete(self._path(f"{self.path}/versions/{old}.json"), False)
-            folders -= {f for f in folders - used if self._files.delete(self._path(f"{self.path}/data/{f}"), True)}
-        self.own = [(old, folders) for old, folders in self.own[: -self.KEPT - 1] if folders] + self.own[-self.KEPT - 1 :]
+        self.states.append((version, {name.split("/")[0] for name in folders.values()}))
+        self._drop_replaced()
+
+    def _drop_replaced(self) -> None:
+        """Delete what this object wrote itself and no recent state reads any more."""
+        old, self.states = self.states[: -self.KEPT - 1], self.states[-self.KEPT - 1 :]
+        for version, _ in old:
+            self._files.delete(self._path(f"{self.path}/versions/{version}.json"), False)
+        for folder in self.made - set().union(*(read for _, read in self.states)):
+            self._files.delete(self._path(f"{self.path}/data/{folder}"), True)
+            self.made.remove(folder)

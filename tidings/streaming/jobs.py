@@ -43,3 +43,10 @@ def stream_orphan_clicks(spark: SparkSession, data_dir: str, root: str | None =
     )
     clicks.run_orphan_clicks(spark, impressions_source(data_dir), catalog_ids, root)
     return clicks.read_orphan_clicks(spark, root)
+
+
+def stream_trending_articles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The ten articles most readers clicked in the 24 hours before every full hour, kept by a stream."""
+    root = root or work_path(spark, "stream_trending_articles")
+    clicks.run_trending_articles(spark, impressions_source(data_dir), root)
+    return clicks.read_trending_articles(spark, root)
