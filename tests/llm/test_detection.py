@@ -45,6 +45,8 @@ def test_leaks_are_found_despite_replaced_words(spark):
     assert sorted((r.doc_id, r.item_id) for r in leaks) == [(0, 7), (5, 7)]
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, bench).collect()) == [1, 2, 3, 4]
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
+    unnamed = bench.select(F.lit(None).cast("long").alias("item_id"), "text")
+    assert sorted(r.doc_id for r in decontamination.without_leaks(docs, unnamed).collect()) == [1, 2, 3, 4]
 
 
 def longest_equal_stretch(words, item, share=0.6):

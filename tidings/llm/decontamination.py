@@ -85,10 +85,12 @@ def matching_texts(docs: DataFrame, benchmark: DataFrame, least: int = 8, share:
     )
     hit_texts = broadcast_if_small(proposed.select("text_key").distinct(), BROADCAST_HASHES)
     compared = (
-        texts.join(hit_texts, "text_key", "left_semi")
+        docs.select(text_key("text").alias("text_key"), "text")
+        .join(hit_texts, "text_key", "left_semi")
         .dropDuplicates(["text_key"])
+        .select("text_key", words_of(F.col("text")).alias("words"))
         .join(proposed, "text_key")
-        .join(broadcast_if_small(items.withColumnRenamed("words", "item"), BROADCAST_HASHES), "item_id")
+        .join(broadcast_if_small(items.toDF("own_id", "item"), BROADCAST_HASHES), F.col("item_id").eqNullSafe(F.col("own_id")))
         .select("text_key", "item_id", "words", "item", F.size("item").alias("item_words"), F.explode("shifts").alias("shift"))
     )
     shared = F.sequence(F.greatest(F.lit(0), "shift"), F.least(F.size("words"), F.col("shift") + F.size("item")) - 1)
