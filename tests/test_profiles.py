@@ -146,8 +146,8 @@ def brute_quantile(xs, q):
     return xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
 
 
-@pytest.mark.parametrize("accuracy", [10000, 2])
-def test_exact_quantiles_match_brute_force(spark, accuracy):
+@pytest.mark.parametrize("bins", [4096, 2])
+def test_exact_quantiles_match_brute_force(spark, bins):
     import random
 
     rnd = random.Random(7)
@@ -160,7 +160,7 @@ def test_exact_quantiles_match_brute_force(spark, accuracy):
     rows += [("few", v) for v in (-1.0, -1.0, 2.0, 8.0)]
     long = spark.createDataFrame(rows, "metric string, value double")
     qs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {(r.metric, r.q): r.quantile for r in profiling.exact_quantiles(long, qs, accuracy).collect()}
+    got = {(r.metric, r.q): r.quantile for r in profiling.exact_quantiles(long, qs, bins).collect()}
     by_metric = {}
     for m, v in rows:
         by_metric.setdefault(m, []).append(v)

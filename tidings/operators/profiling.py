@@ -7,11 +7,14 @@ so only a few numbers per task are shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidings.functions import list_length, read_time_per_view
+from tidings.session import materialize
 
 ENGAGEMENT_METRICS = ["total_pageviews", "total_read_time", "read_time_per_view"]
 
@@ -45,100 +48,46 @@ def catalog_summary(articles: DataFrame) -> DataFrame:
 
 QUARTILES = [0.25, 0.5, 0.75]
 
-# Rank accuracy of the sketch that narrows each quantile search; the band of
-# candidate values around a quantile holds about 4 / SEARCH_ACCURACY of the rows.
-SEARCH_ACCURACY = 10000
+BINS = 4096  # of one histogram
 
 
-def exact_quantiles(long: DataFrame, qs: list[float], accuracy: int = SEARCH_ACCURACY) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per ``metric``, without one task per metric.
+def exact_quantiles(long: DataFrame, qs: list[float], bins: int = BINS) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per ``metric``, as ``(metric, q, quantile)``.
 
     ``long`` holds ``(metric, value)`` rows without NULLs. The quantile at ``q`` is
     interpolated at position ``q * (n - 1)`` between the two nearest order statistics.
-    A quantile sketch (bounded memory per task) brackets each target rank by a value
-    band ``[lo, hi]`` holding about ``4 / accuracy`` of the rows; the rows below the band
-    are only counted, and only the distinct values inside the band are ranked by a
-    window. If the sketch's band misses the rank, that quantile ranks all its metric's
-    values instead, so the answer is exact either way.
-
-    Returns ``(metric, q, quantile)``.
-    """
-    margin = 2.0 / accuracy
-    probes = [max(0.0, q - margin) for q in qs] + [min(1.0, q + margin) for q in qs]
-    sketch = long.groupBy("metric").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", probes, accuracy).alias("_probe"),
-    )
-    k = len(qs)
-    targets = sketch.select(
-        "metric",
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(q).alias("q"),
-                        F.col("_probe")[i].alias("lo"),
-                        F.col("_probe")[i + k].alias("hi"),
-                    )
-                    for i, q in enumerate(qs)
-                ]
-            )
-        ).alias("t"),
-    ).select(
-        "metric",
-        "t.q",
-        "t.lo",
-        "t.hi",
-        F.floor(F.col("t.q") * (F.col("n") - 1)).cast("long").alias("r0"),
-        F.ceil(F.col("t.q") * (F.col("n") - 1)).cast("long").alias("r1"),
-        (F.col("t.q") * (F.col("n") - 1)).alias("pos"),
-    )
-    # Distinct values with their counts: repeated values collapse map-side.
-    counted = long.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    # The target table has one row per metric and quantile, a fixed small size.
-    with_targets = counted.join(F.broadcast(targets), "metric")
-    band = with_targets.groupBy("metric", "q").agg(
-        F.sum(F.when(F.col("value") < F.col("lo"), F.col("cnt")).otherwise(0)).alias("below"),
-        F.sum(F.when(F.col("value").between(F.col("lo"), F.col("hi")), F.col("cnt")).otherwise(0)).alias("inside"),
-    )
-    checked = targets.join(band, ["metric", "q"]).select(
-        "metric",
-        "q",
-        "r0",
-        "r1",
-        "pos",
-        ((F.col("below") <= F.col("r0")) & (F.col("below") + F.col("inside") > F.col("r1"))).alias("hit"),
-        "lo",
-        "hi",
-        "below",
-    )
-    searched = checked.select(
-        "metric",
-        "q",
-        "r0",
-        "r1",
-        "pos",
-        F.when(F.col("hit"), F.col("lo")).alias("lo"),
-        F.when(F.col("hit"), F.col("hi")).alias("hi"),
-        F.when(F.col("hit"), F.col("below")).otherwise(F.lit(0)).alias("below"),
-    )
-    candidates = counted.join(F.broadcast(searched), "metric").where(
-        F.col("lo").isNull() | F.col("value").between(F.col("lo"), F.col("hi"))
-    )
-    running = Window.partitionBy("metric", "q").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = candidates.withColumn("upto", F.col("below") + F.sum("cnt").over(running))
-    picked = ranked.groupBy("metric", "q").agg(
-        F.first("pos").alias("pos"),
-        F.first("r0").alias("r0"),
-        F.min(F.when(F.col("upto") > F.col("r0"), F.col("value"))).alias("v0"),
-        F.min(F.when(F.col("upto") > F.col("r1"), F.col("value"))).alias("v1"),
-    )
-    return picked.select(
-        "metric",
-        "q",
-        (F.col("v0") + (F.col("pos") - F.col("r0")) * (F.col("v1") - F.col("v0"))).alias("quantile"),
-    )
+    ``long`` is read once, into its distinct values and their counts. A histogram of these
+    tells in which bin each wanted value lies, the next histogram covers that bin alone, and
+    so on until a bin holds one value: two or three times as a rule, for all metrics at
+    once, and without sorting more than ``bins`` rows in a task."""
+    spark = long.sparkSession
+    counted = materialize(long.groupBy("metric", "value").agg(F.count("*").alias("count")))
+    wanted = {}  # (metric, rank from 0) -> least and greatest value left, and how many are less
+    positions = []
+    for row in counted.groupBy("metric").agg(F.sum("count").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect():
+        for q in qs:
+            at = q * (row["n"] - 1)
+            positions.append((row["metric"], q, at))
+            for rank in (math.floor(at), math.ceil(at)):
+                wanted[row["metric"], rank] = (row["low"], row["high"], 0)
+    place = F.floor((F.col("value") - F.col("low")) / (F.col("high") - F.col("low")) * bins)
+    upto = F.col("below") + F.sum("count").over(Window.partitionBy("metric", "rank").orderBy("bin"))
+    while open_ranges := [(*key, *left) for key, left in wanted.items() if left[0] < left[1]]:
+        ranges = spark.createDataFrame(open_ranges, "metric string, rank bigint, low double, high double, below bigint")
+        histogram = (
+            counted.join(F.broadcast(ranges), "metric")
+            .filter(F.col("value").between(F.col("low"), F.col("high")))
+            .groupBy("metric", "rank", "below", place.alias("bin"))
+            .agg(F.sum("count").alias("count"), F.min("value").alias("low"), F.max("value").alias("high"))
+        )
+        found = histogram.withColumn("upto", upto).filter((F.col("upto") > F.col("rank")) & (F.col("upto") - F.col("count") <= F.col("rank")))
+        for row in found.collect():
+            wanted[row["metric"], row["rank"]] = (row["low"], row["high"], row["upto"] - row["count"])
+    rows = []
+    for metric, q, at in positions:
+        first, second = wanted[metric, math.floor(at)][0], wanted[metric, math.ceil(at)][0]
+        rows.append((metric, q, first + (at - math.floor(at)) * (second - first)))
+    return spark.createDataFrame(rows, "metric string, q double, quantile double")
 
 
 def engagement_stats(articles: DataFrame) -> DataFrame:
