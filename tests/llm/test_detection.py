@@ -49,6 +49,18 @@ def test_leaks_are_found_despite_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, unnamed).collect()) == [1, 2, 3, 4]
 
 
+def test_many_findings_in_one_text_and_a_clashing_column(spark):
+    """The addresses are made up for the test."""
+    text = " ".join(f"name{i}@example.com, 10.0.{i % 256}.1;" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text, "own")], "doc_id long, text string, personal_data string")
+    found = personal_data.find_personal_data(docs).first()
+    spans = [(s.kind, s.start, s.end) for s in found.personal_data_]
+    wanted = [(kind, *m.span()) for kind in ("email", "ip") for m in re.finditer(PLAIN[kind], text)]
+    assert found.personal_data == "own" and spans == sorted(wanted, key=lambda s: s[1])
+    masked = personal_data.mask_personal_data(docs).first()
+    assert masked.text == " ".join("[email], [ip];" for _ in range(20_000)) and masked.personal_data == "own"
+
+
 def longest_equal_stretch(words, item, share=0.6):
     """Most words equal in place, over all shifts, in a stretch of which they make up ``share``."""
     best = 0

@@ -16,9 +16,13 @@ overlap; spans of different kinds can.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.columns import unused_name
+
 # Repetitions are matched 500 at a time, so that very long runs don't exhaust the stack
 # of the pattern matcher. Each pattern is written so that it fails early inside words.
 EMAIL = (
@@ -35,6 +39,8 @@ LOCAL_PHONE = r"(?<![0-9+.-])(?<![0-9+][\x20(])\(?[0-9]{2,4}\)?[\x20/-][0-9]{3,4
 PHONE_WORDS = r"(?i)(?<!\p{L})(?:phone|tel|telephone|call|mobile|fax|telefon|anruf|téléphone|appelez|teléfono|llame|móvil)(?!\p{L})"
 CONTEXT = 30
 
+TOGETHER = 256  # findings put into one array at a time; appending copies what is there
+
 KINDS = ["email", "ip", "card", "phone", "iban", "local_phone"]
 BASE_KINDS = KINDS[:4]
 
@@ -85,15 +91,38 @@ def _confirmed(kind: str, hit: Column, before: Column) -> tuple[Column, Column]:
     return F.lit(True), F.lit(0.95)
 
 
+def _gathered(items: Column, found: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``at`` and the arrays ``found`` after ``step`` went through all ``items``, which begin with
+    0 and ``found``; the arrays of every ``TOGETHER`` items are kept apart and joined at last."""
+    last = F.floor((F.size(items) - 1) / TOGETHER).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(items, b * TOGETHER + 1, TOGETHER))
+
+    def block(state: Column, some: Column) -> Column:
+        return F.aggregate(
+            some,
+            F.struct(state["at"].alias("at"), found.alias("found")),
+            step,
+            lambda done: F.struct(done["at"].alias("at"), F.concat(state["found"], F.array(done["found"])).alias("found")),
+        )
+
+    none = F.slice(F.array(found), 1, 0)
+    return F.aggregate(
+        blocks,
+        F.struct(F.lit(0).alias("at"), none.alias("found")),
+        block,
+        lambda done: F.struct(done["at"].alias("at"), F.flatten(done["found"]).alias("found")),
+    )
+
+
 def _spans(df: DataFrame, kind: str, pattern: str, possible: Column) -> DataFrame:
     """Add the array ``kind`` of ``(start, order, end, kind, score)``.
 
     The text between the hits gives their positions. ``possible`` is a cheap
     test without which the pattern can't match."""
-    hits, gaps = f"_{kind}_hits", f"_{kind}_gaps"
+    hits, gaps, pairs = f"_{kind}_hits", f"_{kind}_gaps", f"_{kind}_pairs"
     df = df.withColumn(hits, F.when(possible, F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))))
     df = df.withColumn(gaps, F.when(F.size(hits) > 0, F.split("_text", pattern, -1)))
-    pairs = F.arrays_zip(F.slice(F.col(gaps), 1, F.size(hits)).alias("gap"), F.col(hits).alias("hit"))
+    df = df.withColumn(pairs, F.arrays_zip(F.slice(F.col(gaps), 1, F.size(hits)).alias("gap"), F.col(hits).alias("hit")))
     empty = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
 
     def step(state: Column, pair: Column) -> Column:
@@ -110,15 +139,14 @@ def _spans(df: DataFrame, kind: str, pattern: str, possible: Column) -> DataFram
         found = F.when(valid, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), step)["found"]
-    return df.withColumn(kind, F.when(F.size(hits) > 0, found).otherwise(empty)).drop(hits, gaps)
+    found = _gathered(F.col(pairs), empty, step)["found"]
+    return df.withColumn(kind, F.when(F.size(hits) > 0, found).otherwise(empty)).drop(hits, gaps, pairs)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``personal_data``: an array of ``(start, order, end, kind, score)``
-    by start and then by kind. NULL and empty texts have none.
-
-    Columns whose names start with an underscore or equal a kind must not clash."""
+    """``docs`` with ``personal_data`` (under an unused name if that is taken, see
+    :func:`unused_name`): an array of ``(start, order, end, kind, score)``
+    by start and then by kind. NULL and empty texts have none."""
     kept = docs.columns
     df = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"), F.coalesce(text, F.lit("")).alias("_text"))
     df = df.withColumn("_digit", F.col("_text").rlike("[0-9][^0-9]{0,3}[0-9]"))
@@ -129,8 +157,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     df = _spans(df, "iban", IBAN, F.col("_digit"))
     df = _spans(df, "local_phone", LOCAL_PHONE, F.col("_digit"))
     return df.select(
-        *[F.col(f"_row.`{c}`") for c in kept if c != "personal_data"],
-        F.array_sort(F.concat(*KINDS)).alias("personal_data"),
+        *[F.col(f"_row.`{c}`") for c in kept],
+        F.array_sort(F.concat(*KINDS)).alias(unused_name(docs, "personal_data")),
     )
 
 
@@ -143,14 +171,39 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets, such as ``[email]``.
     Overlapping spans become one, named for the first. NULL texts stay NULL."""
     found = find_personal_data(docs, text)
-    whole, spans = F.col(text), F.col("personal_data")
+    whole, spans, parts = F.col(text), F.col(unused_name(docs, "personal_data")), unused_name(docs, "masked_parts")
+
+    def start_of(i: Column) -> Column:
+        return F.coalesce(F.get(spans, i)["start"], F.length(whole))
+
+    def with_text(b: Column) -> Column:
+        """The spans of a block, each with the text up to the next span. It is cut out of the
+        block's text, as cutting takes longer the farther behind a place is."""
+        first = b * TOGETHER
+        block = F.substring(whole, start_of(first) + 1, start_of(first + TOGETHER) - start_of(first))
+        some = F.slice(spans, first + 1, TOGETHER)
+
+        def cut(own: Column) -> Column:
+            return F.transform(
+                some,
+                lambda s, i: F.struct(
+                    s["start"].alias("start"),
+                    s["end"].alias("end"),
+                    s["kind"].alias("kind"),
+                    F.substring(own, s["start"] - start_of(first) + 1, start_of(first + i + 1) - s["start"]).alias("text"),
+                ),
+            )
+
+        return F.transform(F.array(block), cut)[0]
 
     def step(state: Column, s: Column) -> Column:
-        gap = F.substring(whole, state["at"] + 1, s["start"] - state["at"])
-        new = F.struct(s["end"].alias("at"), F.concat(state["out"], F.array(gap, F.concat(F.lit("["), s["kind"], F.lit("]")))).alias("out"))
-        wider = F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["out"].alias("out"))
-        return F.when(s["start"] >= state["at"], new).otherwise(wider)
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    masked = F.aggregate(spans, start, step, lambda s: F.concat(F.array_join(s["out"], ""), F.substr(whole, s["at"] + 1)))
+        end = F.greatest(state["at"], s["end"])
+        name = F.when(s["start"] >= state["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
+        shown = F.concat(name, F.substr(s["text"], end - s["start"] + 1))
+        return F.struct(end.alias("at"), F.concat(state["found"], F.array(shown)).alias("found"))
+
+    blocks = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / TOGETHER).cast("int"))
+    found = found.withColumn(parts, F.when(F.size(spans) > 0, F.flatten(F.transform(blocks, with_text))))
+    shown = _gathered(F.col(parts), F.array().cast("array<string>"), step)["found"]
+    masked = F.concat(F.substring(whole, F.lit(1), start_of(F.lit(0))), F.array_join(shown, ""))
     return found.withColumn(text, F.when(F.size(spans) > 0, masked).otherwise(whole)).select(*docs.columns)
