@@ -21,7 +21,7 @@ def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is np.ma.masked:
         return None
     if isinstance(value, float | np.floating):
         if math.isnan(value):

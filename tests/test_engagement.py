@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from tidings.operators import engagement as en
 from tidings.operators import evaluation as ev
 from tidings.operators import factorization as mf
-from tidings.plans import content
+from tidings.plans import basics, content
 
 
 def test_related_articles_equal_all_dot_products(spark, sf0001):
@@ -55,3 +58,28 @@ def test_topics_do_not_follow_the_shuffle_partitions(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for article, topics in found[0].items():
         assert found[1][article] == pytest.approx(topics, abs=1e-6)
+
+
+def test_a_title_that_returns_is_a_new_headline(spark):
+    def at(hour):
+        return dt.datetime(2023, 6, 1, hour)
+
+    versions = [(1, at(h), t) for h, t in ((2, "a"), (2, "a"), (4, "a"), (6, "b"), (8, "a"))] + [(2, at(1), "x"), (2, at(3), "x")]
+    articles = spark.createDataFrame(versions, "article_id long, last_modified_time timestamp_ntz, title string")
+    log = [(1, at(0), [1, 2], [1]), (1, at(0), [1, 2], [1]), (2, at(6), [1, 1], None), (3, at(7), [2], [1, 1]), (4, at(5), None, [1])]
+    impressions = spark.createDataFrame(
+        log, "impression_id long, impression_time timestamp_ntz, article_ids_inview array<long>, article_ids_clicked array<long>"
+    )
+    rows = en.headline_changes(articles, impressions).orderBy("headline").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, 1, "a", at(2), at(6), 2, 2, 1.0),
+        (1, 2, "b", at(6), at(8), 2, 1, 0.5),
+        (1, 3, "a", at(8), None, 0, 0, None),
+    ]
+    assert en.headline_changes(articles.limit(0), impressions).count() == 0
+
+
+def test_a_rerun_replaces_the_histories(spark, odd, tmp_path):
+    first = {r.user_id: r for r in basics.update_histories(spark, odd, f"{tmp_path}/histories").collect()}
+    again = {r.user_id: r for r in basics.update_histories(spark, odd, f"{tmp_path}/histories").collect()}
+    assert len(first) > 0 and repr(sorted(first.items())) == repr(sorted(again.items()))

@@ -47,4 +47,15 @@ def test_metrics_and_training_errors_are_written(spark, sf0001, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/metrics").collect() == [row]
     factorization.mf_train_sgd(spark, sf0001, work_dir=f"{tmp_path}/passes")
     errors = spark.read.parquet(f"{tmp_path}/passes_training_error")
-    assert sorted(r["pass"] for r in errors.collect()) == list(range(factorization.PASSES))
+    assert sorted(r["pass"] for r in errors.collect()) == list(range(factorization.Training().passes))
+
+
+def test_model_settings_reach_the_jobs(spark, sf0001):
+    small = factorization.Training(factors=3, passes=2, rate=0.05)
+    for train in (factorization.mf_train_als, factorization.mf_train_sgd):
+        assert {len(r.features) for r in train(spark, sf0001, training=small).collect()} == {3}
+    lists = factorization.recommend_mf(spark, sf0001, training=small)
+    assert lists.count() == Inputs(spark, sf0001).cohort().count()
+    # No reader is more alike than 1, so only the content list is left.
+    fused = hybrid.fuse_rankings(spark, sf0001, threshold=1.0)
+    assert fused.count() < hybrid.fuse_rankings(spark, sf0001).count()

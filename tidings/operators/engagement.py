@@ -5,10 +5,12 @@ Impressions can be delivered twice; rows with equal ``impression_id`` count once
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions import list_length, ratio
+from tidings.operators.joins import broadcast_if_small
+from tidings.session import materialize
 
 
 def _number(column: str) -> F.Column:
@@ -90,3 +92,54 @@ def article_performance(catalog: DataFrame, behaviors: DataFrame) -> DataFrame:
         ratio(F.col("read_time_sum"), F.col("read_time_n")).alias("mean_read_time"),
         ratio(F.col("scroll_sum"), F.col("scroll_n")).alias("mean_scroll"),
     )
+
+
+def headlines(articles: DataFrame) -> DataFrame:
+    """The headlines of every article that had more than one, and when each was live.
+
+    Successive versions with the same title are one headline; a title that returns later
+    is a new one."""
+    by_time = Window.partitionBy("article_id").orderBy("last_modified_time")
+    versions = articles.groupBy("article_id", "last_modified_time").agg(F.min("title").alias("title"))
+    changes = versions.withColumn("earlier", F.lag(F.struct("title")).over(by_time)).where(
+        F.col("earlier").isNull() | ~F.col("earlier.title").eqNullSafe(F.col("title"))
+    )
+    return (
+        changes.select(
+            "article_id",
+            F.row_number().over(by_time).alias("headline"),
+            "title",
+            F.col("last_modified_time").alias("live_from"),
+            F.lead("last_modified_time").over(by_time).alias("live_until"),
+        )
+        .where((F.col("headline") > 1) | F.col("live_until").isNotNull())
+    )
+
+
+def headline_changes(articles: DataFrame, impressions: DataFrame) -> DataFrame:
+    """How often each edited article was shown and clicked under each of its headlines.
+
+    Impressions from before the first headline count for it. Few articles are edited, so
+    the log is reduced to them before impressions delivered twice are removed."""
+    edited = materialize(headlines(articles))
+    starts = edited.groupBy("article_id").agg(F.sort_array(F.collect_list("live_from")).alias("starts"))
+    none = F.array().cast("array<bigint>")
+    clicked = F.coalesce("article_ids_clicked", none)
+    listed = impressions.select(
+        "impression_id",
+        "impression_time",
+        clicked.alias("clicked"),
+        F.explode(F.array_union(F.coalesce("article_ids_inview", none), clicked)).alias("article_id"),
+    ).select("impression_id", "impression_time", "article_id", F.array_contains("clicked", F.col("article_id")).alias("hit"))
+    begun = F.size(F.filter("starts", lambda start: start <= F.col("impression_time")))
+    counts = (
+        listed.join(broadcast_if_small(materialize(starts), 1_000_000), "article_id")
+        .dropDuplicates(["impression_id", "article_id"])
+        .groupBy("article_id", F.greatest(begun, F.lit(1)).alias("headline"))
+        .agg(F.count("*").alias("shown"), F.count_if("hit").alias("clicks"))
+    )
+    return edited.join(counts, ["article_id", "headline"], "left").select(
+        *edited.columns,
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("shown", "clicks")],
+        ratio(F.col("clicks"), F.col("shown")).alias("click_rate"),
+    )

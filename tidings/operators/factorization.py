@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from tidings.functions import sigmoid
 from tidings.operators.blocks import blocked_top_n, dense_rows
-from tidings.session import checkpoint_root, materialize
+from tidings.session import checkpoint_root, materialize, work_path
 
 # The Arrow batch functions below run in executor Python workers, which need
 # not have this package installed: ship them by value with the task.
@@ -170,6 +170,15 @@ def run_name(pairs: DataFrame, *settings) -> str:
     return hashlib.sha256(repr((rows, total, settings)).encode()).hexdigest()[:16]
 
 
+def stored_strata(pairs: DataFrame) -> DataFrame:
+    """``pairs``, written in one folder per ``stratum``, so that a step of a pass reads
+    its own pairs only, and a whole pass reads each pair once."""
+    path = work_path(pairs.sparkSession, "strata")
+    pairs.repartition("stratum", "_key").write.partitionBy("stratum").parquet(path)
+    kept = [f for f in pairs.schema if f.name != "stratum"]
+    return pairs.sparkSession.read.schema(T.StructType([*kept, T.StructField("stratum", T.LongType())])).parquet(path)
+
+
 def sgd_factors(
     pairs: DataFrame,
     work_dir: str,
@@ -194,12 +203,16 @@ def sgd_factors(
         blocks = default_blocks(pairs.count())
     work_dir = f"{work_dir}/{run_name(pairs, n_factors, learning_rate, regularization, seed, int(blocks))}"
     b = F.lit(int(blocks))
-    keyed_pairs = pairs.select(
-        "user_id",
-        "article_id",
-        F.pmod(F.xxhash64(F.lit(int(seed)), "user_id"), b).alias("_ub"),
-        F.pmod(F.xxhash64(F.lit(int(seed)), "article_id"), b).alias("_ab"),
-    ).checkpoint()
+    user_block = F.pmod(F.xxhash64(F.lit(int(seed)), "user_id"), b)
+    article_block = F.pmod(F.xxhash64(F.lit(int(seed)), "article_id"), b)
+    keyed_pairs = stored_strata(
+        pairs.select(
+            "user_id",
+            "article_id",
+            user_block.alias("_key"),
+            F.pmod(article_block - user_block, b).alias("stratum"),
+        )
+    )
 
     done = -1
     factors = None
@@ -215,9 +228,7 @@ def sgd_factors(
     for p in range(done + 1, n_iterations):
         earlier_errors = None
         for s in range(int(blocks)):
-            step_pairs = keyed_pairs.where(F.pmod(F.col("_ab") - F.col("_ub"), b) == s).select(
-                "user_id", "article_id", F.col("_ub").alias("_key")
-            )
+            step_pairs = keyed_pairs.where(F.col("stratum") == s).select("user_id", "article_id", "_key")
             block_of = F.pmod(F.xxhash64(F.lit(int(seed)), "id"), b)
             step_factors = factors.select(
                 "side",

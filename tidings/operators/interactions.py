@@ -135,3 +135,35 @@ def sample_users(users: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
         .orderBy(key, F.col("user_id"))
         .limit(int(n))
     )
+
+
+def extended_histories(history: DataFrame, behaviors: DataFrame) -> DataFrame:
+    """``history`` with every click of ``behaviors`` added as a read, one row per reader.
+
+    Impressions delivered twice count once, and so does an id that repeats in one click
+    list. Reads are ordered by time, article, read time and scroll depth, missing values
+    first. New reads are gathered per reader before they meet the stored lists, which are
+    never taken apart."""
+    read = ["impression_time_fixed", "article_id_fixed", "read_time_fixed", "scroll_percentage_fixed"]
+    clicks = (
+        behaviors.select(
+            "impression_id", "user_id", "impression_time", "read_time", "scroll_percentage", "article_ids_clicked"
+        )
+        .where(F.size("article_ids_clicked") > 0)
+        .dropDuplicates(["impression_id"])
+        .select(
+            "user_id",
+            F.col("impression_time").alias(read[0]),
+            F.explode(F.array_distinct("article_ids_clicked")).alias(read[1]),
+            F.col("read_time").alias(read[2]),
+            F.col("scroll_percentage").alias(read[3]),
+        )
+    )
+    new = clicks.groupBy("user_id").agg(F.collect_list(F.struct(*read)).alias("new"))
+    old = history.select("user_id", F.arrays_zip(*read).alias("old"))
+    reads = F.sort_array(F.concat(*[F.coalesce(c, F.array()) for c in ("old", "new")]))
+    return (
+        old.join(new, "user_id", "full_outer")
+        .select("user_id", reads.alias("reads"))
+        .select("user_id", *[F.col(f"reads.{c}").alias(c) for c in history.columns if c in read])
+    )

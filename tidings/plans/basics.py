@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidings.functions import published_after
 from tidings.operators import catalog as cat
 from tidings.operators import interactions as ia
-from tidings.plans.common import AS_OF, Inputs, output_path
+from tidings.plans.common import AS_OF, Inputs, output_path, write_table
 from tidings.sources.merged import MergedTable
 from tidings.sources.tables import ARTICLES_SCHEMA
 
@@ -124,3 +124,12 @@ def article_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.article_titles(positions, inputs.catalog(["title"])).select(
         "user_id", "position", "article_id", "title"
     )
+
+
+def update_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Readers' histories with the past week's clicks added, for the next training run.
+
+    The new table is written apart from the stored histories, so a rerun replaces it."""
+    inputs = Inputs(spark, data_dir)
+    histories = ia.extended_histories(inputs.history_train, inputs.behaviors_valid)
+    return write_table(histories, output_path(spark, "update_histories", output_dir))

@@ -18,3 +18,9 @@ def article_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editors' report: views, clicks, readers and reading depth of each article."""
     inputs = Inputs(spark, data_dir)
     return en.article_performance(inputs.catalog(["title", "category_str"]), inputs.behaviors)
+
+
+def headline_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a new headline helped: views and clicks of edited articles per headline."""
+    inputs = Inputs(spark, data_dir)
+    return en.headline_changes(inputs.articles, inputs.behaviors.unionByName(inputs.behaviors_valid))
