@@ -7,7 +7,9 @@ again by the next: a lost executor costs one stage's work at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidings.llm.columns import unused_name
 from tidings.llm.decontamination import without_leaks
 from tidings.llm.packing import pack_documents
 from tidings.llm.personal_data import mask_personal_data
@@ -20,7 +22,8 @@ from tidings.session import work_path
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a quality score of 0.3 or more."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return score_quality(docs, labels, docs).filter("quality_score >= 0.3").select(*docs.columns)
+    score = unused_name(docs, "quality_score")
+    return score_quality(docs, labels, docs, score=score).filter(F.col(score) >= 0.3).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

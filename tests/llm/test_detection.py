@@ -166,3 +166,17 @@ def test_neighbours_are_found_with_the_usual_ratio(spark):
     assert sum(len(found[50 * i] & set(b)) for i, b in enumerate(best)) >= 0.9 * 20 * 240
     few = nearest.nearest_neighbours(table.limit(300), table.filter("vec_id < 50"), list_size=5, searched_ratio=1.0)
     assert {r["count"] for r in few.groupBy("query_id").count().collect()} == {20}
+
+
+def test_a_walk_widens_until_no_wanted_list_is_left():
+    rng = np.random.default_rng(3)
+    centroids, queries = rng.normal(size=(1500, 6)), rng.normal(size=(200, 6))
+    graph = nearest.CentroidGraph(centroids)
+    for ratio, least in ((1.1, 0), (2.5, 0), (1.0, 3000)):
+        row, found = nearest.lists_to_search(graph, queries, ratio, 0.0, np.full(1500, 10), least)
+        gap = np.sqrt(((queries[:, None] - centroids) ** 2).sum(2))
+        wanted = gap <= ratio * gap.min(1, keepdims=True)
+        wanted |= gap.argsort(1).argsort(1) * 10 < least
+        got = np.zeros_like(wanted)
+        got[row, found] = True
+        assert (got & wanted).sum() >= 0.98 * wanted.sum() and got.sum() <= 1.05 * wanted.sum()

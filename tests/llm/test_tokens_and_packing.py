@@ -5,7 +5,8 @@ import zlib
 import numpy as np
 import pytest
 
-from tidings.llm.packing import best_fit, pack_documents
+from tidings.llm import packing
+from tidings.llm.packing import best_fit, pack_documents, pack_pieces
 from tidings.llm.token_counts import PrefixCounter, count_tokens, prefix_counts
 from tidings.llm.tokens import ByteLevelEncoder, tokenizer_path
 
@@ -88,3 +89,16 @@ def test_packed_pieces_give_the_documents_back(spark, capacity):
             end += length
         assert end <= capacity
     assert pack_documents(docs.limit(0), path, capacity).count() == 0
+
+
+def test_pieces_over_half_a_sequence_find_the_short_ones(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CARRIED", 2)
+    monkeypatch.setattr(packing, "BLOCK", 400)
+    # Long pieces come first and short ones last, all with a NULL id.
+    lengths = [600] * 1000 + [400] * 1000
+    rows = [(None, 0, 0, n, i) for i, n in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    placed = pack_pieces(pieces, 1000).toPandas()
+    assert sorted(placed["ids_crc32"]) == list(range(2000))
+    assert placed.groupby("sequence_id")["length"].sum().max() == 1000
+    assert placed["sequence_id"].nunique() <= 1020

@@ -29,6 +29,7 @@ FOUND = "query_id bigint, ids array<bigint>, scores array<double>"
 CENTROIDS = 4096  # at most; they are sent to every task
 RECALL = 0.95  # of the neighbours of ``MEASURED`` queries, for at least 0.9 of all
 MEASURED = 256
+WIDTH = 32  # centroids that a query's walk looks for at first
 BLOCK = 8192  # vectors of one list scored together; larger lists are split
 
 
@@ -134,32 +135,49 @@ def _lengthened(queries: np.ndarray, longest: float) -> np.ndarray:
     return queries * (longest / np.sqrt((queries**2).sum(1)))[:, None]
 
 
-def _routes(
-    graph: CentroidGraph, longest: float, usual: float, ratio: float, width: int, sizes: np.ndarray | None = None, least: int = 0
-):
-    """``key, vector, list`` for each list that a vector is stored or searched in.
-
-    A vector that happens to lie on a centroid would find no second list within
-    any ratio, so its nearest distance counts as the ``usual`` one at least. With the
-    lists' ``sizes``, the vectors are queries, which search until ``least`` rows are met."""
+def _within(gap: np.ndarray, ratio: float, usual: float) -> np.ndarray:
+    """Which lists are near enough. A vector that happens to lie on a centroid would find no
+    second list within any ratio, so its nearest distance counts as the ``usual`` one at least."""
+    return gap <= ratio * np.maximum(gap[:, :1], usual)
+
+
+def lists_to_search(
+    graph: CentroidGraph, queries: np.ndarray, ratio: float, usual: float, sizes: np.ndarray, least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query's row and a list: the lists within the ratio, and more until they
+    hold ``least`` vectors. Walks are repeated with a greater width for the queries whose
+    farthest centroid found is still wanted."""
+    rows, found = [], []
+    unsure, width = np.arange(len(queries)), WIDTH
+    while len(unsure):
+        lists, gap = graph.search(queries[unsure], width)
+        held = sizes[lists]
+        wanted = _within(gap, ratio, usual) | (np.cumsum(held, 1) - held < least)
+        sure = ~wanted[:, -1] | (width >= len(graph.centroids))
+        row, place = np.nonzero(wanted & sure[:, None])
+        rows.append(unsure[row])
+        found.append(lists[row, place])
+        unsure, width = unsure[~sure], 4 * width
+    return np.concatenate(rows), np.concatenate(found)
+
+
+def _routes(graph: CentroidGraph, longest: float, choose, queries: bool = False):
+    """``key, vector, list`` for each list that ``choose`` gives a vector, to be stored in,
+    or to be searched for ``queries``."""
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 1024):
                 rows = batch.iloc[i : i + 1024]
                 given = np.stack(rows["vector"].to_numpy())
-                if sizes is not None:
+                if queries:
                     given = _lengthened(given, longest)
-                lists, gap = graph.search(_evened(given, longest), width)
-                wanted = (gap <= ratio * np.maximum(gap[:, :1], usual)) | (np.arange(gap.shape[1]) == 0)
-                if sizes is not None:
-                    wanted |= np.cumsum(sizes[lists], 1) - sizes[lists] < least
-                row, place = np.nonzero(wanted)
+                row, lists = choose(_evened(given, longest))
                 yield pd.DataFrame(
                     {
                         "key": rows["key"].to_numpy()[row],
                         "vector": rows["vector"].to_numpy()[row],
-                        "list": lists[row, place],
+                        "list": lists,
                     }
                 )
 
@@ -269,10 +287,15 @@ def nearest_neighbours(
     graph = CentroidGraph(balanced_centroids(fitted, lists))
     usual = float(np.median(graph.search(fitted[:2000], 1)[1]))
 
+    def lists_to_store(given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists, gap = graph.search(given, copies)
+        row, place = np.nonzero(_within(gap, stored_ratio, usual))
+        return row, lists[row, place]
+
     routed = "key bigint, vector array<double>, list bigint"
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     postings = materialize(
-        stored.repartition(tasks, "key").mapInPandas(_routes(graph, longest, usual, stored_ratio, copies), routed)
+        stored.repartition(tasks, "key").mapInPandas(_routes(graph, longest, lists_to_store), routed)
     )
     searched_ratio = max(searched_ratio, needed_ratio(stored, postings, asked, graph, longest, usual, k))
     sizes = np.zeros(len(graph.centroids), np.int64)
@@ -282,9 +305,13 @@ def nearest_neighbours(
     blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
     block = F.pmod(F.xxhash64("key"), F.col("blocks"))
     postings = postings.join(F.broadcast(blocks), "list").select("key", "vector", "list", block.alias("block"))
+
+    def search(given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return lists_to_search(graph, given, searched_ratio, usual, sizes, copies * (k + 1))
+
     searches = (
         asked.repartition(tasks, "key")
-        .mapInPandas(_routes(graph, longest, usual, searched_ratio, lists, sizes, copies * (k + 1)), routed)
+        .mapInPandas(_routes(graph, longest, search, queries=True), routed)
         .join(F.broadcast(blocks.toDF("list", "parts")), "list")
         .select("key", "vector", "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("block"))
     )

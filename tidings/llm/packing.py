@@ -7,8 +7,11 @@ and emits the sequences that are nearly full. The others travel on as single
 items, several tasks' worth to one, and are packed again, until one task
 merges the last few.
 
-A task passes on at most ``CARRIED`` sequences, the emptiest; so what meets in
-the last task doesn't grow with the data.
+After best fit, a task holds one sequence at most that is half full or less, and
+two fuller ones can never be joined. So the sequences that later rounds can still
+save are no more than the tasks, and each needs one other to take it in. A task
+thus passes on its emptiest sequences, as many as there are tasks or ``CARRIED`` if
+that is more, and closes the others: none of them could have saved a sequence.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from tidings.llm.tokens import byte_level_encoder
 from tidings.session import materialize
 
 FAN_IN = 8  # tasks whose open sequences are merged into one
-CARRIED = 2048  # open sequences that a task passes on at most
+CARRIED = 2048
 BLOCK = 100_000  # items packed at once within a task
 
 PIECES = T.StructType(
@@ -100,14 +103,16 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[list[list[int]], list[in
     return bins, room
 
 
-def _pack_round(capacity: int, slack: int, last: bool):
+def _pack_round(capacity: int, slack: int, tasks: int):
+    carried, last = max(CARRIED, tasks), tasks == 1
+
     def merged(members: list[bytes], used: list[int], final: bool) -> tuple[pd.DataFrame, list[bytes], list[int]]:
         bins, room = best_fit(np.asarray(used, np.int64), capacity)
         rows = [b"".join([members[i] for i in b]) for b in bins]
         free = np.asarray(room)
         still_open = np.zeros(len(rows), bool)
         if not final:
-            emptiest = np.argsort(-free, kind="stable")[:CARRIED]
+            emptiest = np.argsort(-free, kind="stable")[:carried]
             still_open[emptiest[free[emptiest] > slack]] = True
         out = pd.DataFrame({"members": rows, "used": capacity - free, "done": True})
         kept = np.flatnonzero(still_open)
@@ -175,11 +180,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, slack: int = 8) -> DataFrame:
     pieces = materialize(pieces)
     full = pieces.filter(F.col("length") == capacity)
     rest = pieces.filter(F.col("length") < capacity)
-    tasks = max(1, min(pieces.rdd.getNumPartitions(), math.ceil(rest.count() / BLOCK * 4)))
-    bins = rest.repartition(tasks, "doc_id", "piece")
+    # Dealt out evenly, so that every task has pieces of all lengths and one block of them at most.
+    tasks = max(1, math.ceil(rest.count() / BLOCK * 4))
+    bins = rest.repartition(tasks)
     finished = []
     while True:
-        pack = _pack_round(capacity, slack, tasks == 1)
+        pack = _pack_round(capacity, slack, tasks)
         # One step for both, as each would keep a Python process of its own.
         packed = materialize(bins.mapInPandas(pack if finished else lambda pieces, pack=pack: pack(_as_bins(pieces)), BINS))
         finished.append(packed.filter("done"))

@@ -21,6 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.llm.columns import unused_name
 from tidings.llm.labels import labelled_sample
 from tidings.session import materialize
 
@@ -143,8 +144,10 @@ def fit_rules(
     return RuleModel(fitted.intercept, tuple((w, r) for w, r in zip(weights, rules) if w))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, learn_from: DataFrame, rows: int = SAMPLE) -> DataFrame:
-    """``docs`` with a column ``quality_score`` from 0 to 1 (higher: label 1 is
+def score_quality(
+    docs: DataFrame, labels: DataFrame, learn_from: DataFrame, rows: int = SAMPLE, score: str = "quality_score"
+) -> DataFrame:
+    """``docs`` with a column ``score`` from 0 to 1 (higher: label 1 is
     likelier), learned from ``labels`` (``doc_id, quality``) of ``learn_from``.
 
     NULL texts are scored as empty ones. Only the text is judged: no other
@@ -154,8 +157,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: DataFrame, row
         sample.select("quality", text_statistics(F.col("text")).alias("statistics")).coalesce(8)
     )
     model = fit_rules(labelled, "quality")
+    statistics = unused_name(docs, "text_statistics")
     return (
-        docs.withColumn("text_statistics", text_statistics(F.col("text")))
-        .withColumn("quality_score", model.score("text_statistics"))
-        .drop("text_statistics")
+        docs.withColumn(statistics, text_statistics(F.col("text")))
+        .withColumn(score, model.score(statistics))
+        .drop(statistics)
     )
