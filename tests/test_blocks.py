@@ -24,3 +24,36 @@ def test_lists_do_not_depend_on_the_blocks(spark, monkeypatch, counts):
         wanted += [(i, r, a) for r, a in enumerate(sorted(unseen, key=lambda a: (-scores[a], a))[:10], 1)]
     found = blocks.blocked_top_n(left, right, 6, 10, *counts).collect()
     assert sorted((r.user_id, r.rank, r.article_id) for r in found) == wanted
+
+
+@pytest.mark.parametrize("counts", [(1, 1), (3, 1), (2, 3), (None, None)])
+def test_readers_without_vectors_get_the_mean_of_their_items(spark, monkeypatch, counts):
+    monkeypatch.setattr(blocks, "AT_ONCE", 16)
+    monkeypatch.setattr(blocks, "ITEMS_AT_ONCE", 32)
+    rng = np.random.default_rng(5)
+    terms, weights = rng.integers(0, 3, (90, 6)), rng.random(6) + 0.5
+    terms[40:60] = terms[3]  # equal items: ties go to the lower id
+    terms[7] = 0  # an item without terms counts in the mean
+    seen = [sorted(map(int, rng.choice(90, 5, replace=False))) for _ in range(70)] + [[7]]
+    times = rng.integers(1, 4, (71, 5)).tolist()[:70] + [[2]]
+    left = spark.createDataFrame(list(zip(range(71), seen, times)), "user_id bigint, seen array<bigint>, times array<bigint>")
+    every = list(range(6))
+    right = spark.createDataFrame([(i, every, v.tolist()) for i, v in enumerate(terms)], "article_id bigint, indices array<int>, values array<int>")
+    vectors = terms * weights / np.maximum(np.linalg.norm(terms * weights, axis=1, keepdims=True), 1e-12)
+    wanted = []
+    for i, (items, count) in enumerate(zip(seen, times)):
+        scores = np.round(vectors @ np.average(vectors[items], axis=0, weights=count), 9)
+        unseen = [a for a in range(90) if a not in items]
+        wanted += [(i, r, a) for r, a in enumerate(sorted(unseen, key=lambda a: (-scores[a], a))[:10], 1)]
+    found = blocks.blocked_top_n(left, right, 6, 10, *counts, column_weights=weights).collect()
+    assert sorted((r.user_id, r.rank, r.article_id) for r in found) == wanted
+
+
+def test_more_items_bring_no_more_copies_of_users(spark):
+    users = spark.range(50).selectExpr("id AS user_id", "array(0) AS indices", "array(1D) AS values")
+    for n_items in (10, 40_000):
+        items = spark.range(n_items).selectExpr("id AS article_id", "array(0) AS indices", "array(double(id % 9)) AS values")
+        shuffled = blocks.blocked_top_n(users, items, 1, 2)
+        assert [r.score for r in shuffled.where("user_id = 7 AND rank = 1").collect()] == [min(n_items - 1, 8)]
+        dealt = blocks._in_blocks(users, items, 1, False, True, blocks.block_counts(50, 1, 4), 1)
+        assert dealt.where(dealt.kind == blocks.USER).count() == 50
