@@ -83,3 +83,8 @@ def test_a_rerun_replaces_the_histories(spark, odd, tmp_path):
     first = {r.user_id: r for r in basics.update_histories(spark, odd, f"{tmp_path}/histories").collect()}
     again = {r.user_id: r for r in basics.update_histories(spark, odd, f"{tmp_path}/histories").collect()}
     assert len(first) > 0 and repr(sorted(first.items())) == repr(sorted(again.items()))
+
+
+def test_profiles_are_made_without_grouping_rows_by_reader_and_term(spark, sf0001):
+    plan = content.user_profiles(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Aggregate" not in plan
