@@ -143,3 +143,11 @@ def test_unseen_lists_match_filtering_all_scores_then_ranking(spark, odd):
     for user, articles in got.items():
         assert not any((user, a) in seen for a in articles)
         assert articles == want.get(user, [])
+
+
+def test_readers_of_one_article_move_as_lists_not_as_pairs(spark, monkeypatch):
+    dealt = {}
+    monkeypatch.setattr(nb, "spread", lambda df, *keys: dealt.setdefault(keys, df))
+    clicks = spark.range(60).selectExpr("id AS user_id", "explode(array(1L, 2L, 3L)) AS article_id")
+    assert nb.cold_pairs(nb.ClickSets(clicks, 0.2, 256)).count() == 60 * 59
+    assert dealt[("u_id",)].count() <= clicks.count()
