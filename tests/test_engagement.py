@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tidings.operators import engagement as en
 from tidings.operators import evaluation as ev
 from tidings.operators import factorization as mf
-from tidings.plans import basics, content
+from tidings import session
+from tidings.plans import basics, content, engagement
 
 
 def test_related_articles_equal_all_dot_products(spark, sf0001):
@@ -88,3 +90,14 @@ def test_a_rerun_replaces_the_histories(spark, odd, tmp_path):
 def test_profiles_are_made_without_grouping_rows_by_reader_and_term(spark, sf0001):
     plan = content.user_profiles(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("report", [engagement.session_features])
+def test_longer_logs_are_dealt_over_more_tasks(spark, sf0001, monkeypatch, report):
+    whole = sorted(map(repr, report(spark, sf0001).select("clicks").collect()))
+    monkeypatch.setattr(session, "ROWS_PER_PART", 100)
+    dealt = report(spark, sf0001)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(impression_id#\d+L?, (\d+)\)", plan)]
+    assert parts and min(parts) >= 10
+    assert sorted(map(repr, dealt.select("clicks").collect())) == whole

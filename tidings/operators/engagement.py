@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions import list_length, ratio
 from tidings.operators.joins import broadcast_if_small
-from tidings.session import materialize
+from tidings.session import materialize, parts_by_size
 
 
 def _number(column: str) -> F.Column:
@@ -25,7 +25,8 @@ def session_features(impressions: DataFrame) -> DataFrame:
     The distinct articles are counted as rows of their own beside the impressions, so
     that no session's clicks are gathered in one place."""
     key = ["user_id", "session_id"]
-    once = impressions.select(
+    parts = parts_by_size(impressions)
+    once = impressions.repartition(parts, "impression_id").select(
         *key,
         "impression_id",
         "impression_time",
@@ -37,6 +38,7 @@ def session_features(impressions: DataFrame) -> DataFrame:
     ).dropDuplicates(["impression_id"])
     articles = (
         impressions.select(*key, F.explode("article_ids_clicked").alias("article_id"))
+        .repartition(parts, *key, "article_id")
         .distinct()
         .select(*key, F.lit(0).alias("impression"), F.lit(1).alias("article"))
     )
