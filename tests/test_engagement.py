@@ -92,7 +92,7 @@ def test_profiles_are_made_without_grouping_rows_by_reader_and_term(spark, sf000
     assert "MapInArrow" in plan and "Aggregate" not in plan
 
 
-@pytest.mark.parametrize("report", [engagement.session_features])
+@pytest.mark.parametrize("report", [engagement.session_features, engagement.article_performance])
 def test_longer_logs_are_dealt_over_more_tasks(spark, sf0001, monkeypatch, report):
     whole = sorted(map(repr, report(spark, sf0001).select("clicks").collect()))
     monkeypatch.setattr(session, "ROWS_PER_PART", 100)

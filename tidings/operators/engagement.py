@@ -67,7 +67,8 @@ def article_performance(catalog: DataFrame, behaviors: DataFrame) -> DataFrame:
     over many tasks and leaves one row per reader to count."""
     none = F.array().cast("array<bigint>")
     clicked = F.coalesce("article_ids_clicked", none)
-    listed = behaviors.dropDuplicates(["impression_id"]).select(
+    dealt = behaviors.repartition(parts_by_size(behaviors), "impression_id")
+    listed = dealt.dropDuplicates(["impression_id"]).select(
         "user_id",
         _number("read_time").alias("read_time"),
         _number("scroll_percentage").alias("scroll"),
