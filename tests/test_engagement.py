@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidings.operators import engagement as en
 from tidings.operators import evaluation as ev
 from tidings.operators import factorization as mf
+from tidings.operators import topics as tp
 from tidings import session
 from tidings.plans import basics, content, engagement
 
@@ -92,6 +93,14 @@ def test_profiles_are_made_without_grouping_rows_by_reader_and_term(spark, sf000
     assert "MapInArrow" in plan and "Aggregate" not in plan
 
 
+def test_articles_on_one_theme_share_a_topic(spark):
+    rows = [(i, [3 * (i % 2), 3 * (i % 2) + 1 + i % 4 // 2], [5, 3]) for i in range(40)]
+    counts = tp.settled(spark.createDataFrame(rows, "article_id long, indices array<int>, values array<int>"))
+    mixtures = tp.topic_mixtures(tp.fit_lda(counts, 6, 2), counts).collect()
+    tops = {(r.article_id % 2, max(range(2), key=lambda k: r.topics[k])) for r in mixtures if max(r.topics) > 0.8}
+    assert len(mixtures) == 40 and len(tops) == 2 and len({top for _, top in tops}) == 2
+
+
 @pytest.mark.parametrize("report", [engagement.session_features, engagement.article_performance])
 def test_longer_logs_are_dealt_over_more_tasks(spark, sf0001, monkeypatch, report):
     whole = sorted(map(repr, report(spark, sf0001).select("clicks").collect()))
