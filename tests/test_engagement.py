@@ -93,6 +93,13 @@ def test_profiles_are_made_without_grouping_rows_by_reader_and_term(spark, sf000
     assert "MapInArrow" in plan and "Aggregate" not in plan
 
 
+def test_every_pass_of_the_topic_model_counts_every_article(spark, sf0001, tmp_path):
+    content.lda_topics(spark, sf0001, n_topics=4, n_iterations=2, model_dir=f"{tmp_path}/model")
+    model = spark.read.parquet(f"{tmp_path}/model")
+    counted = content.term_counts(spark, sf0001).agg(F.sum("count")).first()[0]
+    assert model.agg(F.sum("weight")).first()[0] == pytest.approx(counted + model.count() / 4, rel=1e-5)
+
+
 def test_articles_on_one_theme_share_a_topic(spark):
     rows = [(i, [3 * (i % 2), 3 * (i % 2) + 1 + i % 4 // 2], [5, 3]) for i in range(40)]
     counts = tp.settled(spark.createDataFrame(rows, "article_id long, indices array<int>, values array<int>"))
