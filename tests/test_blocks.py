@@ -1,6 +1,9 @@
 """The blocked scorer gives the same lists for every number of blocks."""
 
+import itertools
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidings.operators import blocks
@@ -57,3 +60,27 @@ def test_more_items_bring_no_more_copies_of_users(spark):
         assert [r.score for r in shuffled.where("user_id = 7 AND rank = 1").collect()] == [min(n_items - 1, 8)]
         dealt = blocks._in_blocks(users, items, 1, False, True, blocks.block_counts(50, 1, 4), 1)
         assert dealt.where(dealt.kind == blocks.USER).count() == 50
+
+
+def test_items_are_not_shuffled_or_sorted_for_each_block(spark, capsys):
+    users = spark.range(50).selectExpr("id AS user_id", "array(id) AS seen", "array(1L) AS times")
+    items = spark.range(60).selectExpr("id AS article_id", "array(0) AS indices", "array(1) AS values")
+    dealt = blocks._in_blocks(users, items, 1, True, True, 5, 1)
+    assert dealt.rdd.getNumPartitions() == 5
+    assert dealt.where(dealt.kind == blocks.ITEM).count() == 5 * 60
+    dealt.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Exchange" not in plan and "Sort" not in plan
+
+
+def test_rows_may_come_in_any_order():
+    def rows(kind, ids, **lists):
+        columns = {"kind": [kind] * len(ids), "id": ids} | {c: lists.get(c, [None] * len(ids)) for c in ("indices", "values", "seen", "times")}
+        types = {"kind": pa.int32(), "id": pa.int64(), "indices": pa.list_(pa.int16()), "values": pa.list_(pa.int32())}
+        return pa.record_batch([pa.array(v, types.get(c, pa.list_(pa.int64()))) for c, v in columns.items()], list(columns))
+
+    vectors = {"indices": [[0], [1], [0]], "values": [[1], [1], [1]]}
+    parts = [rows(blocks.USER, [7], seen=[[1]], times=[[1]]), rows(blocks.READ_ITEM, [1, 2, 3], **vectors), rows(blocks.ITEM, [1, 2, 3], **vectors)]
+    for order in itertools.permutations(parts):
+        found = [r for b in blocks._blocks(2, 5, None, 3)(iter(order)) for r in b.to_pylist()]
+        assert [(r["article_id"], r["score"]) for r in found] == [(3, 1.0), (2, 0.0)]
