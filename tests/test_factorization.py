@@ -94,3 +94,16 @@ def test_mf_lists_come_from_pair_articles(spark, sf001):
         ids = r.recommended_article_ids
         assert len(ids) == len(set(ids)) == min(10, len(articles))
         assert set(ids) <= articles
+
+
+def test_each_pass_visits_every_pair_once(spark):
+    pairs = spark.range(200).selectExpr("id % 17 AS user_id", "id % 23 AS article_id").distinct()
+    work = tempfile.mkdtemp(prefix="sgd-")
+    mf.sgd_factors(pairs, work, n_factors=2, n_iterations=2, blocks=5)
+    written = spark.read.parquet(f"{work}/*/pass=*").where("side = 'error'")
+    assert written.agg(F.sum("pairs")).first()[0] == 2 * pairs.count()
+
+
+def test_what_a_pass_moves_grows_no_faster_than_the_pairs():
+    # Every article moves once for each block.
+    assert mf.default_blocks(40_000_000) == mf.default_blocks(400_000_000) <= 24
