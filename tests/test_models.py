@@ -109,3 +109,16 @@ def test_evaluate_method_matches_the_fixed_rows(spark, sf0001):
     assert drawn.users == min(5, Inputs(spark, sf0001).cohort().count())
     with pytest.raises(ValueError):
         compare.evaluate_method(spark, sf0001, "nope")
+
+
+def test_the_corpus_is_picked_without_moving_texts(spark, sf001, monkeypatch):
+    picked = []
+
+    def pick(catalog, *rest, of=content.content_corpus_ids):
+        picked.append(catalog.columns)
+        return of(catalog, *rest)
+
+    monkeypatch.setattr(content, "content_corpus_ids", pick)
+    inputs = Inputs(spark, sf001)
+    _, ids = content.corpus_text_model(inputs, inputs.cohort(), content.AS_OF, 15, 100)
+    assert ids.count() > 0 and picked == [["article_id", "published_time"]]
